@@ -32,8 +32,21 @@ def epoch_to_utc(seconds: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts))
+    """Microseconds since the epoch of a zone-less timestamp.
+
+    Built from calendar fields, which never pass through the session zone;
+    ``timestamp_diff`` on zone-less values can be off by the zone's
+    daylight-saving shift when a value falls in a skipped local hour.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c) * F.lit(MICROS_PER_SECOND)
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(c).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(c).cast("bigint") * F.lit(60 * MICROS_PER_SECOND)
+        + seconds.cast("bigint")
+    )
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -47,7 +60,8 @@ def month_start(ts: str | Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` in microseconds."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import marts, serving, staging
+from nimbus.operators import anomalies, approx, climate, marts, quality, risk, serving, staging
 from nimbus.sources.tables import read_cities, read_landed, read_raw, table_path
 
 
@@ -151,3 +151,123 @@ def city_ranking(spark: SparkSession, data_dir: str, by: str = "temperature") ->
 
 def risk_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.risk_map_points(cities_at_risk(spark, data_dir))
+
+
+# Climate analytics
+
+
+def monthly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.monthly_climate_summary(raw_table(spark, data_dir))
+
+
+def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.summary_rollup(raw_table(spark, data_dir))
+
+
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.degree_days(raw_table(spark, data_dir))
+
+
+def daylight_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.daylight_hours(raw_table(spark, data_dir))
+
+
+def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.condition_frequency(raw_table(spark, data_dir))
+
+
+def daily_extreme_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.daily_extreme_times(raw_table(spark, data_dir))
+
+
+def hottest_observations_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.hottest_observations_top_k(raw_table(spark, data_dir))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.hourly_profile(raw_table(spark, data_dir))
+
+
+def city_pair_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.city_pair_temperature_correlation(raw_table(spark, data_dir))
+
+
+def heat_wave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.heat_wave_spells(raw_table(spark, data_dir))
+
+
+def rainy_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.rainy_day_runs(raw_table(spark, data_dir))
+
+
+def temperature_rolling_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_rolling_7_days(raw_table(spark, data_dir))
+
+
+def interpolate_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.interpolate_missing_temperature(raw_table(spark, data_dir))
+
+
+# Risk
+
+
+def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.risk_history(raw_table(spark, data_dir))
+
+
+def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.risk_transitions(raw_table(spark, data_dir))
+
+
+# Data quality
+
+
+def duplicate_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_fetch_report(raw_table(spark, data_dir))
+
+
+def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ingestion_latency(raw_table(spark, data_dir))
+
+
+def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_observations(raw_table(spark, data_dir))
+
+
+def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.observation_gaps(raw_table(spark, data_dir))
+
+
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_coverage(raw_table(spark, data_dir))
+
+
+def unlocated_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unlocated_cities(raw_table(spark, data_dir), city_table(spark, data_dir))
+
+
+def observation_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.observation_range_checks(raw_table(spark, data_dir))
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.field_completeness(raw_table(spark, data_dir))
+
+
+# Approximate statistics and outliers
+
+
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_temperature_quantiles(raw_table(spark, data_dir))
+
+
+def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_observations(raw_table(spark, data_dir))
+
+
+def approx_frequent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_frequent_conditions(raw_table(spark, data_dir))
+
+
+def sigma_clipped_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.sigma_clipped_anomalies(spark, raw_table(spark, data_dir))

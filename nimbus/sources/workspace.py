@@ -23,15 +23,14 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session, set up for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
-    if not configured:
+    folder = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_SETTING, None)
+    if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        configured = tempfile.mkdtemp(prefix="nimbus-")
-        spark.conf.set(CHECKPOINT_SETTING, configured)
+        folder = tempfile.mkdtemp(prefix="nimbus-")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_workdir(spark: SparkSession, purpose: str) -> str:

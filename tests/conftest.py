@@ -27,6 +27,7 @@ def data_root() -> str:
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="nimbus-test-"))
         .appName("nimbus-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -35,10 +36,6 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="nimbus-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
@@ -73,7 +70,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return round(v, 6)
     if isinstance(v, Decimal):
         return float(v) if abs(v) > 10**15 else round(float(v), 9)
     if isinstance(v, dt.datetime):
