@@ -10,9 +10,12 @@ DataFrame. Jobs that store tables write below the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nimbus.operators import anomalies, approx, climate, marts, quality, risk, serving, staging
+from nimbus.operators import anomalies, approx, climate, ingest, marts, quality, risk, serving, staging
+from nimbus.plans import ingest as ingest_plan
 from nimbus.sources.tables import read_cities, read_landed, read_raw, table_path
+from nimbus.sources.workspace import new_workdir
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,3 +274,33 @@ def approx_frequent_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.sigma_clipped_anomalies(spark, raw_table(spark, data_dir))
+
+
+# Ingest
+
+
+def ingest_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every landed line into a new raw table and return what was appended.
+
+    Ids start above those of the given raw table, so the new rows can join it.
+    """
+    work = new_workdir(spark, "ingest")
+    raw_path, quarantine_path = f"{work}/weather_api", f"{work}/quarantine"
+    ingest_plan.ingest_landed(
+        spark, landed_table(spark, data_dir), raw_path, quarantine_path, [table_path(data_dir, "weather_api")]
+    )
+    return read_raw(spark, raw_path)
+
+
+def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_rows(ingest.classify_landed(landed_table(spark, data_dir)))
+
+
+def payload_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.payload_consistency_check(raw_table(spark, data_dir))
+
+
+def unknown_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = raw_table(spark, data_dir).select(F.lit("weather_api").alias("source"), F.col("raw_payload").alias("body"))
+    landed = landed_table(spark, data_dir).select(F.lit("landed_payloads").alias("source"), F.col("body"))
+    return ingest.unknown_payload_keys(stored.unionByName(landed))
