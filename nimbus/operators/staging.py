@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.conditions import rain_flag
 from nimbus.functions.ordering import fetch_key, newest_row
-from nimbus.functions.sqltext import STAGING_SQL
+from nimbus.functions.sqltext import STAGING_SQL, mean_sql, r2_sql
 from nimbus.functions.timeutil import utc_date
 from nimbus.schema import CLEAN_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, TYPED_COLUMNS
 
@@ -70,3 +70,14 @@ SELECT id, city_name, country_code, api_timestamp, ingestion_timestamp,
   sunrise_ts, sunset_ts
 FROM ({DEDUP_OBSERVATIONS_SQL}) d
 """
+
+DAILY_SUMMARY_DEDUPLICATED_SQL = f"""
+SELECT city_name, CAST(api_timestamp AS DATE) AS weather_date,
+  {mean_sql('temperature_c')} AS avg_temperature_c,
+  {r2_sql('min(temp_min_c)')} AS min_temperature_c,
+  {r2_sql('max(temp_max_c)')} AS max_temperature_c,
+  {mean_sql('humidity_pct')} AS avg_humidity_pct,
+  {mean_sql('pressure_hpa')} AS avg_pressure_hpa,
+  {mean_sql('wind_speed_ms')} AS avg_wind_speed_ms
+FROM ({DEDUP_OBSERVATIONS_SQL}) d GROUP BY 1, 2
+"""

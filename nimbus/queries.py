@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators import anomalies, approx, climate, ingest, marts, quality, risk, serving, staging
+from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
-from nimbus.sources.tables import read_cities, read_landed, read_raw, table_path
+from nimbus.plans import refresh
+from nimbus.schema import CLEAN_COLUMNS
+from nimbus.streaming import observations as streams
+from nimbus.sources.tables import read_cities, read_landed, read_raw, read_table, table_path
 from nimbus.sources.workspace import new_workdir
 
 
@@ -304,3 +308,64 @@ def unknown_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = raw_table(spark, data_dir).select(F.lit("weather_api").alias("source"), F.col("raw_payload").alias("body"))
     landed = landed_table(spark, data_dir).select(F.lit("landed_payloads").alias("source"), F.col("body"))
     return ingest.unknown_payload_keys(stored.unionByName(landed))
+
+
+# Jobs that store tables
+
+
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the intermediate table with the deduplicated raw table; return it."""
+    raw_path = table_path(data_dir, "weather_api")
+    target = f"{new_workdir(spark, 'clean')}/int_weather_spark"
+    refresh.refresh_intermediate(spark, read_raw(spark, raw_path), target, [raw_path])
+    return read_table(spark, target).select(*CLEAN_COLUMNS)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild staging and the twelve stored marts; return each mart's row count."""
+    raw_path = table_path(data_dir, "weather_api")
+    target = f"{new_workdir(spark, 'marts')}/marts"
+    return refresh.refresh_marts(spark, read_raw(spark, raw_path), city_table(spark, data_dir), target, [raw_path])
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run over the landed responses and the raw table; the written row counts."""
+    return daily_plan.daily_refresh(
+        spark,
+        table_path(data_dir, "landed_payloads"),
+        table_path(data_dir, "weather_api"),
+        city_table(spark, data_dir),
+        new_workdir(spark, "daily"),
+    )
+
+
+# Streams over the raw table
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    work = new_workdir(spark, purpose)
+    return f"{work}/table", f"{work}/checkpoint"
+
+
+def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-dedup")
+    raw = streams.raw_stream(spark, table_path(data_dir, "weather_api"))
+    return streams.stream_dedup_observations(spark, raw, target, checkpoint)
+
+
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-daily")
+    raw = streams.raw_stream(spark, table_path(data_dir, "weather_api"))
+    return streams.stream_daily_summary(spark, raw, target, checkpoint)
+
+
+def stream_latest_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-latest")
+    raw = streams.raw_stream(spark, table_path(data_dir, "weather_api"))
+    return streams.stream_latest_by_city(spark, raw, target, checkpoint)
+
+
+def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-alerts")
+    raw = streams.raw_stream(spark, table_path(data_dir, "weather_api"))
+    return streams.stream_heat_alerts(spark, raw, target, checkpoint)
