@@ -23,9 +23,14 @@ DATE_PARTITION = "weather_date"
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
-    """Store ``df`` partitioned by date, replacing only the dates it holds."""
+    """Store ``df`` partitioned by date, replacing only the dates it holds.
+
+    Rows are rebalanced by date first, so each date gets few files; adaptive
+    execution splits a heavy date into several tasks and merges light ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", DATE_PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION)
         .parquet(path)

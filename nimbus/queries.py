@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import anomalies, approx, climate, ingest, marts, quality, risk, serving, staging
+from nimbus.operators import anomalies, approx, climate, ingest, learning, marts, quality, risk, serving, staging
 from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
 from nimbus.plans import refresh
@@ -369,3 +369,18 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "stream-alerts")
     raw = streams.raw_stream(spark, table_path(data_dir, "weather_api"))
     return streams.stream_heat_alerts(spark, raw, target, checkpoint)
+
+
+# Models
+
+
+def weather_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.weather_regime_clusters(raw_table(spark, data_dir))
+
+
+def rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.rain_classifier(raw_table(spark, data_dir))
+
+
+def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.next_day_temperature_forecast(raw_table(spark, data_dir))
