@@ -13,9 +13,10 @@ from nimbus.functions.conditions import condition
 from nimbus.functions.timeutil import utc_date
 
 # Sketch accuracy: percentile rank error about 1/QUANTILE_ACCURACY of n,
-# distinct-count relative standard deviation DISTINCT_RSD.
+# distinct-count relative standard deviation DISTINCT_RSD (fine enough that
+# small days, with only a handful of observations, rarely share a register).
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def approx_temperature_quantiles(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
