@@ -147,7 +147,9 @@ def unknown_payload_keys(documents: DataFrame) -> DataFrame:
 # DuckDB statements that state what ingest returns, with DuckDB's own JSON reader.
 
 
-def _sql_fields(doc: str) -> dict[str, str]:
+def document_fields_sql(doc: str) -> dict[str, str]:
+    """DuckDB expressions of the 15 observation fields of the JSON text ``doc``."""
+
     def num(path: str, t: str = "DECIMAL(18,6)") -> str:
         return f"TRY_CAST(json_extract_string({doc}, '{path}') AS {t})"
 
@@ -181,17 +183,17 @@ def _is_object(doc: str) -> str:
 
 
 _IS_OBJECT = _is_object("body")
-_USABLE = (
+USABLE_BODY_SQL = (
     f"(CASE WHEN {_IS_OBJECT} THEN coalesce(json_type(body, '$.name') = 'VARCHAR', false) ELSE false END)"
 )
 
 QUARANTINE_PAYLOADS_SQL = f"""
 SELECT landed_file, line_no, landed_at, body,
   CASE WHEN NOT coalesce({_IS_OBJECT}, false) THEN 'unparseable' ELSE 'missing_name' END AS reason
-FROM landed_payloads WHERE NOT coalesce({_USABLE}, false)
+FROM landed_payloads WHERE NOT coalesce({USABLE_BODY_SQL}, false)
 """
 
-_F = _sql_fields("body")
+_F = document_fields_sql("body")
 
 # Every column but the id, which ingest chooses.
 INGEST_LANDED_PAYLOADS_SQL = f"""
@@ -201,10 +203,10 @@ SELECT {_F['city_name']} AS city_name, {_F['country_code']} AS country_code, {_F
   {_F['humidity_pct']} AS humidity_pct, {_F['wind_speed_ms']} AS wind_speed_ms, {_F['weather_main']} AS weather_main,
   {_F['weather_description']} AS weather_description, {_F['clouds_pct']} AS clouds_pct,
   {_F['sunrise_ts']} AS sunrise_ts, {_F['sunset_ts']} AS sunset_ts, body AS raw_payload
-FROM landed_payloads WHERE coalesce({_USABLE}, false)
+FROM landed_payloads WHERE coalesce({USABLE_BODY_SQL}, false)
 """
 
-_P = _sql_fields("raw_payload")
+_P = document_fields_sql("raw_payload")
 
 PAYLOAD_CONSISTENCY_CHECK_SQL = f"""
 SELECT id, '_unparseable' AS "column" FROM weather_api

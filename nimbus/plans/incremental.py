@@ -3,9 +3,10 @@
 ``update_daily_summary`` recomputes only the city-days that new rows touch
 and rewrites only the date partitions holding them. ``upsert_clean`` merges
 new fetches into the stored intermediate table by (city, observation time).
-Both write a new staged result first and only then replace the stored
-table's affected partitions, so the stored table is never read and written
-by the same job, and a failed run can be rerun.
+Both checkpoint the new rows once (they are read several times), write a
+new staged result first and only then replace the stored table's affected
+partitions, so the stored table is never read and written by the same job,
+and a failed run can be rerun.
 """
 
 from __future__ import annotations
@@ -13,30 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.functions.timeutil import utc_date
+from nimbus.functions.timeutil import month_start, utc_date
 from nimbus.operators import marts, staging
 from nimbus.operators.joins import broadcast_if_small
 from nimbus.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from nimbus.sources.tables import read_table
+from nimbus.sources.workspace import shared_dir
 
 DATE_PARTITION = "weather_date"
+# The daily summary is small (cities times days), so it is stored by month:
+# an update rewrites the few small files of the months it touches.
+MONTH_PARTITION = "summary_month"
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Store ``df`` partitioned by date, replacing only the dates it holds.
+def write_partitioned(df: DataFrame, path: str, by: str = DATE_PARTITION) -> None:
+    """Store ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    Rows are rebalanced by date first, so each date gets few files; adaptive
-    execution splits a heavy date into several tasks and merges light ones.
+    Rows are rebalanced by the partition column first, so each partition gets
+    few files; adaptive execution splits a heavy one into several tasks and
+    merges light ones.
     """
     (
-        df.hint("rebalance", DATE_PARTITION)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_PARTITION)
+        .partitionBy(by)
         .parquet(path)
     )
 
 
+def write_daily_summary(summary: DataFrame, path: str) -> None:
+    """Store a daily summary partitioned by month (see ``update_daily_summary``)."""
+    write_partitioned(summary.withColumn(MONTH_PARTITION, month_start(DATE_PARTITION)), path, MONTH_PARTITION)
+
+
 def _same_key(left: DataFrame, right: DataFrame, cols: list[str]):
     """Null-safe equality on ``cols``: an undated group matches itself."""
     cond = None
@@ -61,9 +72,12 @@ def update_daily_summary(
 
     ``history`` is the raw table before the new rows. Only city-days with new
     rows are recomputed (over history plus new rows, every row counting);
-    the other cities of those dates are copied from the stored table, and
-    dates without new rows are not touched at all.
+    the other city-days of those months are copied from the stored table,
+    and months without new rows are not touched at all. The stored table
+    must have been written by ``write_daily_summary``.
     """
+    shared_dir(spark)
+    new_rows = new_rows.select(*RAW_COLUMNS).checkpoint()
     touched = new_rows.select("city_name", utc_date("api_timestamp").alias(DATE_PARTITION)).distinct()
     keys = broadcast_if_small(touched)
     rows = history.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS))
@@ -73,14 +87,14 @@ def update_daily_summary(
     )
     recomputed = marts.weather_daily_summary(staging.stage_observations(affected))
 
-    stored = read_partitioned(spark, stored_path, marts.DAILY_SUMMARY_COLUMNS)
-    dates = broadcast_if_small(touched.select(DATE_PARTITION).distinct())
-    same_dates = stored.join(dates, stored[DATE_PARTITION].eqNullSafe(dates[DATE_PARTITION]), "left_semi")
-    kept = same_dates.join(keys, _same_key(same_dates, keys, ["city_name", DATE_PARTITION]), "left_anti")
-    result = kept.unionByName(recomputed).select(*marts.DAILY_SUMMARY_COLUMNS)
+    stored = read_table(spark, stored_path).select(*marts.DAILY_SUMMARY_COLUMNS, MONTH_PARTITION)
+    months = broadcast_if_small(touched.select(month_start(DATE_PARTITION).alias(MONTH_PARTITION)).distinct())
+    same_months = stored.join(months, stored[MONTH_PARTITION].eqNullSafe(months[MONTH_PARTITION]), "left_semi")
+    kept = same_months.join(keys, _same_key(same_months, keys, ["city_name", DATE_PARTITION]), "left_anti")
+    result = kept.drop(MONTH_PARTITION).unionByName(recomputed).select(*marts.DAILY_SUMMARY_COLUMNS)
 
     result.write.mode("overwrite").parquet(staging_path)
-    write_partitioned(read_table(spark, staging_path).select(*marts.DAILY_SUMMARY_COLUMNS), stored_path)
+    write_daily_summary(read_table(spark, staging_path).select(*marts.DAILY_SUMMARY_COLUMNS), stored_path)
 
 
 def landed_row_id() -> F.Column:
@@ -105,7 +119,8 @@ def upsert_clean(
     new row beats a stored one, stored rows go by id, new rows by landed file
     then line. Only the date partitions of new rows are rewritten.
     """
-    incoming = staging.with_weather_date(new_rows).withColumn("id", landed_row_id())
+    shared_dir(spark)
+    incoming = staging.with_weather_date(new_rows).withColumn("id", landed_row_id()).checkpoint()
     dates = broadcast_if_small(incoming.select(DATE_PARTITION).distinct())
     stored = read_partitioned(spark, stored_path, CLEAN_COLUMNS)
     touched = stored.join(dates, stored[DATE_PARTITION].eqNullSafe(dates[DATE_PARTITION]), "left_semi")

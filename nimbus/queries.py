@@ -384,3 +384,14 @@ def rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.next_day_temperature_forecast(raw_table(spark, data_dir))
+
+
+def rain_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the rain classifier: AUC, accuracy and the rain base rate."""
+    metrics = learning.rain_classifier_quality(learning.rain_classifier(raw_table(spark, data_dir)))
+    return spark.createDataFrame([metrics], "auc double, accuracy double, base_rate double")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the next-day forecast and of the persistence rule."""
+    return learning.forecast_backtest(raw_table(spark, data_dir))

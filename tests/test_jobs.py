@@ -144,7 +144,7 @@ def test_incremental_daily_summary_equals_full_recompute(spark):
     work = scratch()
     history = _history(spark)
     stored = f"{work}/daily"
-    incremental.write_partitioned(marts.weather_daily_summary(staging.stage_observations(history)), stored)
+    incremental.write_daily_summary(marts.weather_daily_summary(staging.stage_observations(history)), stored)
     new = ingest.with_ids(_new_landed_rows(spark), 1000)
     incremental.update_daily_summary(spark, stored, history, new, f"{work}/s1")
     full = marts.weather_daily_summary(staging.stage_observations(history.unionByName(new)))
