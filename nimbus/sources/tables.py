@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nimbus.functions.timeutil import epoch_ntz
 from nimbus.schema import CITY_SCHEMA, LANDED_SCHEMA, RAW_SCHEMA
 
 
@@ -45,21 +46,34 @@ def read_cities(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, CITY_SCHEMA)
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON-lines files as (landed_file, line_no, landed_at, body).
+def landed_lines(lines: DataFrame) -> DataFrame:
+    """Text lines of landed files as (landed_file, line_no, landed_at, body).
 
-    The landing time is the file's modification time; the line number is not
-    kept by the text reader and is left NULL.
+    The landing time is the file's modification time in UTC; the text reader
+    does not keep line numbers, so ``line_no`` is NULL.
     """
-    df = spark.read.text(path)
-    return df.select(
+    modified = F.unix_micros(F.col("_metadata.file_modification_time"))
+    return lines.select(
         F.col("_metadata.file_path").alias("landed_file"),
         F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.timestamp_add("MICROSECOND", modified, epoch_ntz()).alias("landed_at"),
         F.col("value").alias("body"),
     )
 
 
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON-lines files (one API response per line) as landed rows."""
+    return landed_lines(spark.read.text(path))
+
+
+def read_landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing folder of JSON-lines files as a stream of landed rows."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return landed_lines(reader.load(path))
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")

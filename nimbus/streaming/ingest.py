@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nimbus.operators.ingest import classify_landed, observation_rows, quarantine_rows, with_ids
 from nimbus.plans.ingest import next_id
 from nimbus.schema import LANDED_SCHEMA, RAW_SCHEMA
-from nimbus.sources.tables import read_raw, read_stream, table_exists
+from nimbus.sources.tables import read_landed_lines_stream, read_raw, read_stream, table_exists
 from nimbus.streaming.changelog import run_until_caught_up
 
 # Ids reserved per micro-batch.
@@ -31,10 +31,18 @@ def ingest_new_landed_files(
     checkpoint: str,
     history: list[str] | None = None,
     max_files_per_trigger: int | None = None,
+    landing_format: str = "parquet",
 ) -> None:
-    """Append rows of landed files not ingested before to ``raw_path``."""
+    """Append rows of landed files not ingested before to ``raw_path``.
+
+    ``landing_format`` is ``"parquet"`` for landed-row tables or ``"jsonl"``
+    for files of raw API responses, one per line.
+    """
     floor = next_id(spark, [raw_path, *(history or [])])
-    landed = read_stream(spark, landing_path, LANDED_SCHEMA, max_files_per_trigger)
+    if landing_format == "jsonl":
+        landed = read_landed_lines_stream(spark, landing_path, max_files_per_trigger)
+    else:
+        landed = read_stream(spark, landing_path, LANDED_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_landed(batch)

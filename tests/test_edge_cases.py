@@ -199,3 +199,13 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after and before[0]["weather_date"] == dt.date(2026, 3, 29)
+
+
+def test_default_dimension_geocodes_case_but_not_accents(spark):
+    from nimbus.sources import default_cities
+
+    dim = default_cities(spark)
+    assert dim.count() == 19
+    s = stg(spark, [{"city_name": "MÁLAGA"}, {"city_name": "Malaga"}, {"city_name": "A Coruña"}])
+    got = {r["city_name"]: r["lat"] for r in marts.geocode_cities(s, dim).collect()}
+    assert got == {"MÁLAGA": Decimal("36.7213"), "Malaga": None, "A Coruña": Decimal("43.3623")}

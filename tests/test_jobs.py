@@ -11,7 +11,7 @@ from nimbus import queries as q
 from nimbus.operators import ingest, marts, staging
 from nimbus.plans import incremental, refresh
 from nimbus.schema import CLEAN_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
-from nimbus.sources.tables import read_table, table_path
+from nimbus.sources.tables import read_landed_lines, read_table, table_path
 from nimbus.streaming import ingest as stream_ingest
 from nimbus.streaming import observations as streams
 from tests.conftest import assert_same_rows, rows_of
@@ -176,3 +176,30 @@ def test_ingest_ids_do_not_repeat_across_runs(spark, sf0001):
     got = read_table(spark, f"{work}/raw").select(*RAW_COLUMNS)
     ids = [r["id"] for r in got.select("id").collect()]
     assert len(ids) == len(set(ids)) == 2 * ingest.observation_rows(ingest.classify_landed(landed)).count()
+
+
+def test_json_lines_landing_area(spark):
+    import os
+
+    work = scratch()
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    # Made-up API responses for the test, in two landed files.
+    files = {
+        "run-1.jsonl": ['{"name": "Madrid", "dt": 1719790200, "main": {"temp": 24.37}}', "{truncated"],
+        "run-2.jsonl": ['{"name": "Vigo", "dt": 1719793800, "weather": [{"main": "Rain"}]}'],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    landed = read_landed_lines(spark, landing)
+    rows = landed.collect()
+    assert len(rows) == 3 and all(r["landed_at"] is not None for r in rows)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert all(abs((r["landed_at"] - now).total_seconds()) < 3600 for r in rows)
+    raw, quarantine, ck = f"{work}/raw", f"{work}/quarantine", f"{work}/ck"
+    stream_ingest.ingest_new_landed_files(spark, landing, raw, quarantine, ck, landing_format="jsonl")
+    stream_ingest.ingest_new_landed_files(spark, landing, raw, quarantine, ck, landing_format="jsonl")
+    got = stream_ingest.read_ingested(spark, raw)
+    assert sorted(r["city_name"] for r in got.collect()) == ["Madrid", "Vigo"]
+    assert read_table(spark, quarantine).count() == 1
