@@ -37,26 +37,77 @@ def _by_city_day(stg: DataFrame):
     return stg.groupBy(F.col("city_name"), utc_date("api_timestamp").alias("weather_date"))
 
 
+# Measures whose exact means the marts need, by short name.
+_MEANS = {
+    "temp": "temperature_c",
+    "hum": "humidity_pct",
+    "pres": "pressure_hpa",
+    "wind": "wind_speed_ms",
+    "clouds": "clouds_pct",
+    "rain": "rain_flag",
+    "tmax": "temp_max_c",
+}
+
+
+def city_day_totals(stg: DataFrame) -> DataFrame:
+    """Per city and UTC day: exact integer sums and counts, minima and maxima.
+
+    Every daily and all-time mean of the marts derives exactly from these
+    totals, so one aggregation of staging serves five marts.
+    """
+    sums = []
+    for short, col in _MEANS.items():
+        sums.append(F.sum(scaled_units(col)).alias(f"s_{short}"))
+        sums.append(F.count(col).alias(f"n_{short}"))
+    return _by_city_day(stg).agg(
+        *sums, F.min("temp_min_c").alias("min_tmin"), F.max("temp_max_c").alias("max_tmax")
+    )
+
+
+def _mean2(totals_short: str):
+    return round_ratio(F.col(f"s_{totals_short}"), F.col(f"n_{totals_short}"), 2).cast(ROUNDED)
+
+
+def daily_summary_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "city_name",
+        "weather_date",
+        _mean2("temp").alias("avg_temperature_c"),
+        r2("min_tmin").alias("min_temperature_c"),
+        r2("max_tmax").alias("max_temperature_c"),
+        _mean2("hum").alias("avg_humidity_pct"),
+        _mean2("pres").alias("avg_pressure_hpa"),
+        _mean2("wind").alias("avg_wind_speed_ms"),
+    )
+
+
 def weather_daily_summary(stg: DataFrame) -> DataFrame:
     """Per city and UTC day (undated rows one group): rounded means and extremes.
 
     The minimum comes from ``temp_min_c`` and the maximum from ``temp_max_c``.
     """
-    return _by_city_day(stg).agg(
-        avg2("temperature_c").alias("avg_temperature_c"),
-        r2(F.min("temp_min_c")).alias("min_temperature_c"),
-        r2(F.max("temp_max_c")).alias("max_temperature_c"),
-        avg2("humidity_pct").alias("avg_humidity_pct"),
-        avg2("pressure_hpa").alias("avg_pressure_hpa"),
-        avg2("wind_speed_ms").alias("avg_wind_speed_ms"),
+    return daily_summary_from_totals(city_day_totals(stg))
+
+
+def extreme_days_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "city_name", "weather_date", F.col("max_tmax").alias("max_temp"), F.col("min_tmin").alias("min_temp")
     )
 
 
 def extreme_days(stg: DataFrame) -> DataFrame:
     """Highest ``temp_max_c`` and lowest ``temp_min_c`` of every city-day, unrounded."""
-    return _by_city_day(stg).agg(
-        F.max("temp_max_c").alias("max_temp"), F.min("temp_min_c").alias("min_temp")
+    return extreme_days_from_totals(city_day_totals(stg))
+
+
+def weather_type_from_totals(totals: DataFrame, cloudy: float = 80, hot: float = 30) -> DataFrame:
+    label = (
+        F.when(_mean2("clouds") > F.lit(cloudy), F.lit("Cloudy"))
+        .when(_mean2("rain") == F.lit(1), F.lit("Rainy"))
+        .when(_mean2("temp") > F.lit(hot), F.lit("Hot"))
+        .otherwise(F.lit("Normal"))
     )
+    return totals.select("city_name", "weather_date", label.alias("weather_type"))
 
 
 def weather_type_day(stg: DataFrame, cloudy: float = 80, hot: float = 30) -> DataFrame:
@@ -65,36 +116,34 @@ def weather_type_day(stg: DataFrame, cloudy: float = 80, hot: float = 30) -> Dat
     The first rule that holds wins. ``Rainy`` needs the rounded share of rain
     rows to be 1, so at least 99.5% of the day's rows. A NULL mean fails.
     """
-    means = _by_city_day(stg).agg(
-        avg2("clouds_pct").alias("_clouds"),
-        avg2("rain_flag").alias("_rain"),
-        avg2("temperature_c").alias("_temp"),
+    return weather_type_from_totals(city_day_totals(stg), cloudy, hot)
+
+
+def _city_ranking_from_totals(totals: DataFrame, short: str, alias: str) -> DataFrame:
+    per_city = totals.groupBy("city_name").agg(
+        F.sum(f"s_{short}").alias(f"s_{short}"), F.sum(f"n_{short}").alias(f"n_{short}")
     )
-    label = (
-        F.when(F.col("_clouds") > F.lit(cloudy), F.lit("Cloudy"))
-        .when(F.col("_rain") == F.lit(1), F.lit("Rainy"))
-        .when(F.col("_temp") > F.lit(hot), F.lit("Hot"))
-        .otherwise(F.lit("Normal"))
+    return per_city.select("city_name", _mean2(short).alias(alias)).orderBy(
+        F.col(alias).desc_nulls_first(), F.col("city_name").asc()
     )
-    return means.select("city_name", "weather_date", label.alias("weather_type"))
 
 
-def _city_mean_ranking(stg: DataFrame, column: str, alias: str) -> DataFrame:
-    return (
-        stg.groupBy("city_name")
-        .agg(avg2(column).alias(alias))
-        .orderBy(F.col(alias).desc_nulls_first(), F.col("city_name").asc())
-    )
+def ranking_hot_cities_from_totals(totals: DataFrame) -> DataFrame:
+    return _city_ranking_from_totals(totals, "tmax", "avg_temp_max")
+
+
+def windiest_cities_from_totals(totals: DataFrame) -> DataFrame:
+    return _city_ranking_from_totals(totals, "wind", "avg_wind")
 
 
 def ranking_hot_cities(stg: DataFrame) -> DataFrame:
     """Cities by all-time mean of ``temp_max_c``, hottest first, NULL first."""
-    return _city_mean_ranking(stg, "temp_max_c", "avg_temp_max")
+    return ranking_hot_cities_from_totals(city_day_totals(stg))
 
 
 def windiest_cities(stg: DataFrame) -> DataFrame:
     """Cities by all-time mean wind speed, windiest first, NULL first."""
-    return _city_mean_ranking(stg, "wind_speed_ms", "avg_wind")
+    return windiest_cities_from_totals(city_day_totals(stg))
 
 
 def days_extreme_heat(stg: DataFrame, above: float = HEAT_THRESHOLD) -> DataFrame:
@@ -147,6 +196,39 @@ def temperature_trend(stg: DataFrame, rows: int = 7) -> DataFrame:
     )
 
 
+def temperature_row_windows(stg: DataFrame, rows: int = 7) -> DataFrame:
+    """Both row-ordered temperature marts in one window pass.
+
+    Returns city_name, api_timestamp, temperature_c, temp_change (as in
+    ``daily_temperature_variation``) and temperature_2dp, temp_7d_avg (as in
+    ``temperature_trend``).
+    """
+    base = stg.withColumn("_t2", r2("temperature_c"))
+    carry = ["city_name", "api_timestamp", "temperature_c", "_t2"]
+    ctx = sequence.with_context(base, "city_name", max(rows - 1, 1), ["temperature_c", "_t2"], carry)
+    w = sequence.bucket_window("city_name")
+    frame = w.rowsBetween(-(rows - 1), 0)
+    avg = round_ratio(F.sum(scaled_units("_t2")).over(frame), F.count("_t2").over(frame), 6)
+    out = ctx.withColumn("temp_change", (F.col("temperature_c") - F.lag("temperature_c", 1).over(w)).cast(MEASURE))
+    out = out.withColumn("temp_7d_avg", avg.cast(MEASURE))
+    return sequence.drop_context(out).select(
+        "city_name",
+        "api_timestamp",
+        "temperature_c",
+        "temp_change",
+        F.col("_t2").cast(ROUNDED).alias("temperature_2dp"),
+        "temp_7d_avg",
+    )
+
+
+def variation_from_row_windows(windows: DataFrame) -> DataFrame:
+    return windows.select("city_name", "api_timestamp", "temperature_c", "temp_change")
+
+
+def trend_from_row_windows(windows: DataFrame) -> DataFrame:
+    return windows.select("city_name", "api_timestamp", F.col("temperature_2dp").alias("temperature_c"), "temp_7d_avg")
+
+
 def weather_latest_by_city(stg: DataFrame) -> DataFrame:
     """The newest row of every city: greatest api_timestamp, undated rows newest.
 

@@ -2,8 +2,9 @@
 
 Every stored table is replaced in full. A refresh never writes over its
 input, and a failed refresh is safe to rerun: each table is rebuilt from the
-raw table alone. The daily-grain marts share one aggregation of staging, and
-``cities_at_risk`` is built from the stored ``weather_latest_by_city``.
+raw table alone. Marts that share a grouping or an ordering share one pass
+over staging, and ``cities_at_risk`` is built from the stored
+``weather_latest_by_city``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 
 from nimbus.operators import marts, staging
 from nimbus.sources.tables import overwrite_table, read_table
+from nimbus.sources.workspace import shared_dir
 
 STAGING_VIEW = "stg_weather"
 
@@ -37,17 +39,25 @@ def refresh_intermediate(spark: SparkSession, raw: DataFrame, target: str, input
 
 
 def mart_frames(stg: DataFrame, latest: DataFrame, cities: DataFrame) -> dict[str, DataFrame]:
-    """The twelve marts over staging, ``cities_at_risk`` from ``latest``."""
+    """The twelve marts over staging, ``cities_at_risk`` from ``latest``.
+
+    The five daily and all-time aggregate marts come from one city-day
+    totals table and the two row-ordered marts from one window pass; both
+    are checkpointed in the shared folder, so staging is scanned and shuffled
+    once for each group instead of once per mart.
+    """
+    totals = marts.city_day_totals(stg).checkpoint()
+    windows = marts.temperature_row_windows(stg).checkpoint()
     return {
-        "weather_daily_summary": marts.weather_daily_summary(stg),
-        "extreme_days": marts.extreme_days(stg),
-        "weather_type_day": marts.weather_type_day(stg),
-        "ranking_hot_cities": marts.ranking_hot_cities(stg),
-        "windiest_cities": marts.windiest_cities(stg),
+        "weather_daily_summary": marts.daily_summary_from_totals(totals),
+        "extreme_days": marts.extreme_days_from_totals(totals),
+        "weather_type_day": marts.weather_type_from_totals(totals),
+        "ranking_hot_cities": marts.ranking_hot_cities_from_totals(totals),
+        "windiest_cities": marts.windiest_cities_from_totals(totals),
         "days_extreme_heat": marts.days_extreme_heat(stg),
         "climate_comfort_index": marts.climate_comfort_index(stg),
-        "daily_temperature_variation": marts.daily_temperature_variation(stg),
-        "temperature_trend": marts.temperature_trend(stg),
+        "daily_temperature_variation": marts.variation_from_row_windows(windows),
+        "temperature_trend": marts.trend_from_row_windows(windows),
         "weather_latest_by_city": latest,
         "anomaly_detection_temp_cities": marts.anomaly_detection_temp_cities(stg),
         "cities_at_risk": marts.cities_at_risk(latest, cities),
@@ -67,6 +77,7 @@ def refresh_marts(
     stored first and ``cities_at_risk`` reads it back.
     """
     _check_target(target_dir, inputs or [])
+    shared_dir(spark)
     stg = staging.stage_observations(raw)
     stg.createOrReplaceTempView(STAGING_VIEW)
     view = spark.table(STAGING_VIEW)

@@ -203,3 +203,13 @@ def test_json_lines_landing_area(spark):
     got = stream_ingest.read_ingested(spark, raw)
     assert sorted(r["city_name"] for r in got.collect()) == ["Madrid", "Vigo"]
     assert read_table(spark, quarantine).count() == 1
+
+
+def test_refreshed_marts_equal_the_queries(spark, odd):
+    work = scratch()
+    raw = q.raw_table(spark, odd)
+    refresh.refresh_marts(spark, raw, q.city_table(spark, odd), f"{work}/marts")
+    for name in marts.MARTS:
+        stored = read_table(spark, f"{work}/marts/{name}")
+        query = getattr(q, name)(spark, odd)
+        assert_same_rows(rows_of(stored.select(*query.columns)), rows_of(query))
