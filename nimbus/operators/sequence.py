@@ -48,35 +48,28 @@ def preceding_context(df: DataFrame, key: str, n: int, values: list[str]) -> Dat
 
     ``df`` must carry ``_bucket`` and the sort keys (see ``with_sort_keys``).
     Returns (key, _bucket, sort keys, values) where ``_bucket`` is the bucket
-    the rows precede. Only bucket tails (at most ``n`` rows per bucket) are
-    shuffled; the per-key bucket index is bounded by the time span.
+    the rows precede. Each bucket keeps only its last ``n`` rows (Spark limits
+    them in every map task before the shuffle); one window per key over these
+    tails, bounded by the time span rather than the row count, then hands
+    each bucket the ``n`` tail rows just before it.
     """
-    cols = [key, "_bucket", *SORT_KEYS, *values]
+    row = [*SORT_KEYS, *values]
     tail_w = Window.partitionBy(key, "_bucket").orderBy(*_desc())
     tails = (
-        df.select(*cols)
+        df.select(key, "_bucket", *row)
         .withColumn("_rn", F.row_number().over(tail_w))
         .filter(F.col("_rn") <= n)
         .drop("_rn")
     )
-    buckets = df.select(key, "_bucket").distinct()
-    index = buckets.withColumn(
-        "_bi", F.row_number().over(Window.partitionBy(key).orderBy("_bucket"))
-    )
-    spread = (
-        tails.join(index, [key, "_bucket"])
-        .withColumn("_to", F.explode(F.sequence(F.col("_bi") + 1, F.col("_bi") + n)))
-        .drop("_bucket", "_bi")
-    )
-    targets = index.select(F.col(key), F.col("_bi").alias("_to"), F.col("_bucket"))
-    landed = spread.join(targets, [key, "_to"]).drop("_to")
-    keep_w = Window.partitionBy(key, "_bucket").orderBy(*_desc())
-    return (
-        landed.withColumn("_rn", F.row_number().over(keep_w))
-        .filter(F.col("_rn") <= n)
-        .drop("_rn")
-        .select(*cols)
+    w = Window.partitionBy(key).orderBy(F.col("_bucket"), *_asc())
+    before = F.collect_list(F.struct(*[F.col(c) for c in row])).over(w.rowsBetween(-n, -1))
+    firsts = (
+        tails.withColumn("_prev_bucket", F.lag("_bucket").over(w))
+        .withColumn("_before", before)
+        .filter(F.col("_prev_bucket").isNull() | (F.col("_prev_bucket") != F.col("_bucket")))
     )
+    spread = firsts.select(key, "_bucket", F.explode("_before").alias("_r"))
+    return spread.select(key, "_bucket", *[F.col(f"_r.{c}").alias(c) for c in row])
 
 
 def with_context(df: DataFrame, key: str, n: int, values: list[str], carry: list[str]) -> DataFrame:
