@@ -99,6 +99,17 @@ def observation_rows(classified: DataFrame) -> DataFrame:
     return usable.select("landed_file", "line_no", *cols, F.col("body").alias("raw_payload"))
 
 
+def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable lines as raw rows without ids, rejected lines with their reason)."""
+    classified = classify_landed(landed)
+    return observation_rows(classified), quarantine_rows(classified)
+
+
+def flatten_payloads(landed: DataFrame, base_id: int) -> DataFrame:
+    """Usable landed lines as complete raw rows, with ids from ``base_id`` upwards."""
+    return with_ids(observation_rows(classify_landed(landed)), base_id)
+
+
 def with_ids(rows: DataFrame, base: Column | int) -> DataFrame:
     """Give every row a distinct ``id`` from ``base`` upwards, in raw column order.
 

@@ -13,16 +13,38 @@ from pyspark.sql import functions as F
 from nimbus.operators.ingest import classify_landed, observation_rows, quarantine_rows, with_ids
 from nimbus.sources.tables import append_table, read_raw, table_exists
 
+# A hidden folder inside a raw table holding the largest id written so far.
+# Readers of the table skip names starting with an underscore.
+HIGH_WATER = "_id_high_water"
+
+
+def _high_water_path(raw_path: str) -> str:
+    return f"{raw_path.rstrip('/')}/{HIGH_WATER}"
+
+
+def stored_max_id(spark: SparkSession, raw_path: str) -> int:
+    """Largest id in a raw table: from its high-water mark, else by a scan of ``id``."""
+    if not table_exists(spark, raw_path):
+        return 0
+    mark = _high_water_path(raw_path)
+    if table_exists(spark, mark):
+        row = spark.read.parquet(mark).agg(F.max("max_id").alias("m")).first()
+    else:
+        row = read_raw(spark, raw_path).agg(F.max("id").alias("m")).first()
+    return int(row["m"]) if row is not None and row["m"] is not None else 0
+
+
+def record_max_id(spark: SparkSession, raw_path: str, max_id: int) -> None:
+    """Store ``max_id`` as the raw table's high-water mark (it only ever grows)."""
+    highest = max(max_id, stored_max_id(spark, raw_path))
+    spark.createDataFrame([(highest,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        _high_water_path(raw_path)
+    )
+
 
 def next_id(spark: SparkSession, raw_paths: list[str]) -> int:
     """One more than the largest id stored in any of ``raw_paths`` (1 if none)."""
-    highest = 0
-    for path in raw_paths:
-        if table_exists(spark, path):
-            row = read_raw(spark, path).agg(F.max("id").alias("m")).first()
-            if row is not None and row["m"] is not None:
-                highest = max(highest, int(row["m"]))
-    return highest + 1
+    return max([0, *[stored_max_id(spark, p) for p in raw_paths]]) + 1
 
 
 def ingest_landed(
@@ -39,5 +61,10 @@ def ingest_landed(
     """
     classified = classify_landed(landed)
     base = next_id(spark, [raw_path, *(history or [])])
-    append_table(with_ids(observation_rows(classified), base), raw_path)
+    rows = with_ids(observation_rows(classified), base)
+    append_table(rows, raw_path)
     append_table(quarantine_rows(classified), quarantine_path)
+    if table_exists(spark, raw_path):
+        written = read_raw(spark, raw_path).filter(F.col("id") >= F.lit(base)).agg(F.max("id").alias("m")).first()
+        if written is not None and written["m"] is not None:
+            record_max_id(spark, raw_path, int(written["m"]))

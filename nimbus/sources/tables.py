@@ -87,6 +87,11 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_raw(raw: DataFrame, path: str) -> None:
+    """Append rows to the raw table at ``path`` in the raw schema; never updates."""
+    append_table(conform(raw, RAW_SCHEMA), path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table."""
     jvm = spark.sparkContext._jvm

@@ -5,7 +5,8 @@ which files were taken, so each run takes only files not seen before and a
 run that finds none appends nothing. Each micro-batch writes its raw rows
 and its quarantined lines to partitions ``ingest_batch=<id>``; a batch
 replayed after a stop replaces its own partitions, so no line is lost or
-doubled. Ids are unique across batches and above every id already stored.
+doubled. Ids are unique across batches and above every id already stored;
+after a run the table's high-water mark covers every id the run could use.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators.ingest import classify_landed, observation_rows, quarantine_rows, with_ids
-from nimbus.plans.ingest import next_id
+from nimbus.plans.ingest import next_id, record_max_id
 from nimbus.schema import LANDED_SCHEMA, RAW_SCHEMA
 from nimbus.sources.tables import read_landed_lines_stream, read_raw, read_stream, table_exists
 from nimbus.streaming.changelog import run_until_caught_up
@@ -44,9 +45,13 @@ def ingest_new_landed_files(
     else:
         landed = read_stream(spark, landing_path, LANDED_SCHEMA, max_files_per_trigger)
 
+    # Batches of this run take consecutive id spans above the floor.
+    first_batch: dict[str, int] = {}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        offset = batch_id - first_batch.setdefault("id", batch_id)
         classified = classify_landed(batch)
-        rows = with_ids(observation_rows(classified), floor + batch_id * BATCH_ID_SPAN)
+        rows = with_ids(observation_rows(classified), floor + offset * BATCH_ID_SPAN)
         rows.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_PARTITION}={batch_id}")
         quarantine_rows(classified).write.mode("overwrite").parquet(
             f"{quarantine_path}/{BATCH_PARTITION}={batch_id}"
@@ -59,6 +64,10 @@ def ingest_new_landed_files(
         .start()
     )
     run_until_caught_up(query)
+    progress = query.lastProgress
+    if "id" in first_batch and progress is not None and progress.get("batchId") is not None:
+        spans = int(progress["batchId"]) - first_batch["id"] + 1
+        record_max_id(spark, raw_path, floor + spans * BATCH_ID_SPAN - 1)
 
 
 def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
