@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions.rounding import scaled_units
+from nimbus.operators.joins import salted_join
 from nimbus.sources.workspace import shared_dir
 
-MAX_ROUNDS = 100
+def sigma_clipped_anomalies(spark: SparkSession, raw: DataFrame, k: float = 3) -> DataFrame:
+    """Rows removed by iterative ``k``-sigma clipping, with the round that removed them.
 
-
-def sigma_clipped_anomalies(
-    spark: SparkSession, raw: DataFrame, k: float = 3, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """Rows removed by iterative ``k``-sigma clipping, with the round that removed them."""
+    Every round but the last removes at least one value, so the loop ends.
+    """
     shared_dir(spark)
     remaining = (
         raw.filter(F.col("temperature_c").isNotNull())
@@ -31,7 +30,9 @@ def sigma_clipped_anomalies(
         .checkpoint()
     )
     removed: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         stats = remaining.groupBy("city_name").agg(
             F.sum("_u").alias("_s"), F.count(F.lit(1)).alias("_n"), F.stddev_samp("temperature_c").alias("_sd")
         )
@@ -39,7 +40,7 @@ def sigma_clipped_anomalies(
         spread = F.abs(F.col("_u") * F.col("_n") - F.col("_s")).cast("double") / F.lit(1e6)
         limit = F.lit(float(k)) * F.col("_n").cast("double") * F.col("_sd")
         flagged = (
-            remaining.join(stats, "city_name")
+            salted_join(remaining, stats, "city_name")
             .withColumn("_out", F.coalesce((F.col("_n") >= 2) & (spread > limit), F.lit(False)))
             .checkpoint()
         )

@@ -18,7 +18,7 @@ from nimbus.functions.rounding import avg2, r2, round_ratio, scaled_units
 from nimbus.functions.sqltext import STAGING_SQL, mean_sql, r2_sql, ratio_sql, units
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators import sequence
-from nimbus.operators.joins import broadcast_if_small
+from nimbus.operators.joins import broadcast_if_small, salted_join
 from nimbus.schema import LATEST_COLUMNS, MEASURE, ROUNDED, STAGING_COLUMNS
 
 DAILY_SUMMARY_COLUMNS = [
@@ -243,13 +243,14 @@ def anomaly_detection_temp_cities(stg: DataFrame, k: float = 2) -> DataFrame:
     """Rows more than ``k`` sample deviations from their city's rounded mean.
 
     The mean (rounded to 2 places) and the deviation include the row itself
-    and repeated fetches. Cities with one value yield nothing.
+    and repeated fetches. Cities with one value yield nothing. Rows meet their
+    city's statistics in a salted join, so a hot city spreads over many tasks.
     """
     dated = stg.filter(F.col("temperature_c").isNotNull())
-    stats = dated.groupBy(F.col("city_name").alias("_city")).agg(
+    stats = dated.groupBy("city_name").agg(
         avg2("temperature_c").alias("_mean"), F.stddev_samp("temperature_c").alias("_sd")
     )
-    joined = dated.join(stats, F.col("city_name") == F.col("_city"))
+    joined = salted_join(dated, stats, "city_name")
     distance = F.abs(F.col("temperature_c") - F.col("_mean")).cast("double")
     return joined.filter(distance > F.lit(float(k)) * F.col("_sd")).select(*STAGING_COLUMNS)
 
