@@ -122,38 +122,33 @@ def neighbours(points: DataFrame, probes: DataFrame, key: str, ts: str, value: s
         .withColumn("_last", F.lit(None).cast(summary.schema["_last"].dataType))
         .withColumn("_kind", F.lit(1))
     )
-    before = Window.partitionBy(key).orderBy(F.col("_bucket"), F.col("_kind").desc())
-    after = Window.partitionBy(key).orderBy(F.col("_bucket"), F.col("_kind"))
+    # Both directions use a growing frame (last value so far), which Spark
+    # evaluates in one pass; "next" runs over the reversed order.
+    grow = (Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy(F.col("_bucket"), F.col("_kind").desc()).rowsBetween(*grow)
+    after = Window.partitionBy(key).orderBy(F.col("_bucket").desc(), F.col("_kind").desc()).rowsBetween(*grow)
     carried = (
-        marks.withColumn(
-            "_carry_prev",
-            F.last("_last", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .withColumn(
-            "_carry_next",
-            F.first("_first", ignorenulls=True).over(after.rowsBetween(0, Window.unboundedFollowing)),
-        )
+        marks.withColumn("_carry_prev", F.last("_last", ignorenulls=True).over(before))
+        .withColumn("_carry_next", F.last("_first", ignorenulls=True).over(after))
         .filter(F.col("_kind") == 1)
         .select(key, "_bucket", "_carry_prev", "_carry_next")
     )
 
-    # Inside a bucket: points and probes interleaved by time.
+    # Inside a bucket: points and probes interleaved by time. Only buckets
+    # holding a probe matter here; the others are covered by the summary.
     probe_cols = [c for c in prb.columns if c not in (key, "_bucket")]
+    near_pts = pts.join(probe_buckets, [key, "_bucket"], "left_semi")
     both = prb.withColumn("_pt", F.lit(None).cast(pts.schema["_pt"].dataType)).withColumn(
         "_kind", F.lit(1)
     ).unionByName(
-        pts.select(key, "_bucket", "_pt", F.col(ts), F.lit(0).alias("_kind")),
+        near_pts.select(key, "_bucket", "_pt", F.col(ts), F.lit(0).alias("_kind")),
         allowMissingColumns=True,
     )
-    prev_w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col("_kind").desc())
-    next_w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col("_kind"))
+    prev_w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col("_kind").desc()).rowsBetween(*grow)
+    next_w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts).desc(), F.col("_kind").desc()).rowsBetween(*grow)
     inside = (
-        both.withColumn(
-            "_in_prev", F.last("_pt", ignorenulls=True).over(prev_w.rowsBetween(Window.unboundedPreceding, -1))
-        )
-        .withColumn(
-            "_in_next", F.first("_pt", ignorenulls=True).over(next_w.rowsBetween(1, Window.unboundedFollowing))
-        )
+        both.withColumn("_in_prev", F.last("_pt", ignorenulls=True).over(prev_w))
+        .withColumn("_in_next", F.last("_pt", ignorenulls=True).over(next_w))
         .filter(F.col("_kind") == 1)
     )
     joined = inside.join(carried, [key, "_bucket"], "left")
