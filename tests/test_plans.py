@@ -57,3 +57,13 @@ def test_latest_and_dedup_pre_aggregate(spark, sf001):
 def test_no_python_evaluation(spark, sf001, name):
     p = plan(getattr(q, name)(spark, sf001))
     assert "EvalPython" not in p and "ArrowEvalPython" not in p
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["interpolate_missing_temperature", "temperature_rolling_7_days", "temperature_trend", "risk_transitions"],
+)
+def test_no_frame_recomputed_per_row(spark, sf001, name):
+    # A frame reaching to the end of its partition is evaluated again for every row.
+    p = plan(getattr(q, name)(spark, sf001)).lower()
+    assert "unboundedfollowing" not in p
