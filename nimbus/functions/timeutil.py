@@ -25,10 +25,19 @@ def epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+# Epoch microseconds of 10000-01-01: later (or equally early) values are out of range.
+_MAX_EPOCH_MICROS = 253_402_300_800_000_000
+
+
 def epoch_to_utc(seconds: str | Column) -> Column:
-    """Epoch seconds (integer or fractional) to a zone-less UTC timestamp."""
-    micros = F.round(_col(seconds).cast("decimal(38,6)") * F.lit(MICROS_PER_SECOND), 0)
-    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), epoch_ntz())
+    """Epoch seconds (integer or fractional) to a zone-less UTC timestamp.
+
+    NULL stays NULL, and so does a value outside years 1 to 9999, instead of
+    failing the job.
+    """
+    micros = F.round(_col(seconds).cast("decimal(38,6)") * F.lit(MICROS_PER_SECOND), 0).try_cast("bigint")
+    in_range = F.abs(micros) < F.lit(_MAX_EPOCH_MICROS) - F.lit(1)
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, epoch_ntz()))
 
 
 def epoch_micros(ts: str | Column) -> Column:

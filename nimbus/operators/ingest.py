@@ -44,7 +44,8 @@ def rejection_reason(doc: Column) -> Column:
 
 
 def _rounded_int(doc: Column, path: str) -> Column:
-    return F.round(_get(doc, path, "decimal(38,6)"), 0).cast("int")
+    """A number rounded half away from zero; NULL when it does not fit an int."""
+    return F.round(_get(doc, path, "decimal(38,6)"), 0).try_cast("int")
 
 
 def extracted_fields(doc: Column) -> dict[str, Column]:

@@ -101,10 +101,12 @@ def landed_row_id() -> F.Column:
     """A stable id for a landed line: 40 bits from its file, 23 from its line.
 
     The same line always gets the same id, so merging a batch twice leaves
-    the table unchanged.
+    the table unchanged. Lines read from text files carry no line number;
+    a hash of the document stands in for it.
     """
     file_bits = F.pmod(F.xxhash64("landed_file"), F.lit(1 << 40))
-    return F.shiftleft(file_bits, 23) + F.pmod(F.col("line_no").cast("bigint"), F.lit(1 << 23))
+    line = F.coalesce(F.col("line_no").cast("bigint"), F.xxhash64("raw_payload"))
+    return F.shiftleft(file_bits, 23) + F.pmod(line, F.lit(1 << 23))
 
 
 def upsert_clean(

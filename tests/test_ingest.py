@@ -62,13 +62,16 @@ def test_edge_documents(spark):
         '{"name": 5}',
         "",
         "[1, 2]",
+        '{"name": "Lugo", "dt": 1e20, "main": {"pressure": 1e15}}',
     ]
     landed = spark.createDataFrame(
         [("f.jsonl", i + 1, at, b) for i, b in enumerate(bodies)], LANDED_SCHEMA
     )
     classified = ingest.classify_landed(landed)
-    rows = {r["city_name"]: r for r in ingest.observation_rows(classified).collect()}
+    rows = {r["city_name"]: r for r in ingest.observation_rows(classified).filter("line_no < 9").collect()}
     assert set(rows) == {"Málaga", "Vigo", "Lugo"}
+    absurd = [r for r in ingest.observation_rows(classified).collect() if r["line_no"] == len(bodies)]
+    assert absurd[0]["api_timestamp"] is None and absurd[0]["pressure_hpa"] is None
     m = rows["Málaga"]
     assert m["api_timestamp"] == dt.datetime(2024, 6, 30, 23, 30)
     assert m["sunrise_ts"] == dt.datetime(2024, 6, 30, 4, 48)
