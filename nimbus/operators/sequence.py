@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.timeutil import hour_bucket
+from nimbus.sources.workspace import shared_dir
 
 # Undated rows are placed in buckets after every dated one.
 _UNDATED_OFFSET = 1 << 50
@@ -107,10 +108,14 @@ def neighbours(points: DataFrame, probes: DataFrame, key: str, ts: str, value: s
     point of the nearest earlier bucket from a per-key bucket summary, which
     is bounded by the time span, not by the row count.
     """
-    pts = points.select(
-        F.col(key), F.col(ts), F.struct(F.col(ts).alias("ts"), F.col(value).alias("v")).alias("_pt")
-    ).withColumn("_bucket", hour_bucket(ts))
-    prb = probes.withColumn("_bucket", hour_bucket(ts))
+    shared_dir(points.sparkSession)
+    # Points and probes each feed several branches; store them once.
+    pts = (
+        points.select(F.col(key), F.col(ts), F.struct(F.col(ts).alias("ts"), F.col(value).alias("v")).alias("_pt"))
+        .withColumn("_bucket", hour_bucket(ts))
+        .checkpoint()
+    )
+    prb = probes.withColumn("_bucket", hour_bucket(ts)).checkpoint()
 
     # Per bucket: first and last point; then carry them across buckets.
     summary = pts.groupBy(key, "_bucket").agg(
@@ -168,7 +173,9 @@ def trailing_sums(points: DataFrame, key: str, ts: str, sums: list[str], span_mi
     bucket (running sums inside a bucket plus an offset from a per-key bucket
     summary), so no key is ever sorted in a single task.
     """
-    pts = points.withColumn("_bucket", hour_bucket(ts))
+    shared_dir(points.sparkSession)
+    # The points feed four branches; storing them once saves recomputing them from the source.
+    pts = points.withColumn("_bucket", hour_bucket(ts)).checkpoint()
     totals = pts.groupBy(key, "_bucket").agg(*[F.sum(c).alias(c) for c in sums])
 
     # Offsets: totals of all earlier buckets, for data buckets and probe buckets.
