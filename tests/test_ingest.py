@@ -80,3 +80,20 @@ def test_edge_documents(spark):
     assert rows["Lugo"]["pressure_hpa"] == 1014 and rows["Lugo"]["humidity_pct"] == 41
     reasons = sorted(r["reason"] for r in ingest.quarantine_rows(classified).collect())
     assert reasons == ["missing_name", "missing_name", "unparseable", "unparseable", "unparseable"]
+
+
+def test_split_flatten_and_append(spark, sf0001):
+    import tempfile
+
+    from nimbus.sources.tables import append_raw, read_raw
+
+    landed = q.landed_table(spark, sf0001)
+    valid, rejected = ingest.split_valid(landed)
+    assert valid.count() + rejected.count() == landed.count()
+    rows = ingest.flatten_payloads(landed, 100)
+    ids = [r["id"] for r in rows.select("id").collect()]
+    assert len(ids) == valid.count() and min(ids) == 100 and len(set(ids)) == len(ids)
+    target = tempfile.mkdtemp(prefix="nimbus-append-") + "/raw"
+    append_raw(rows, target)
+    append_raw(rows, target)
+    assert read_raw(spark, target).count() == 2 * len(ids)
