@@ -215,6 +215,14 @@ def interpolate_missing_temperature(spark: SparkSession, data_dir: str) -> DataF
     return climate.interpolate_missing_temperature(raw_table(spark, data_dir))
 
 
+def feels_like_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.feels_like_gap(raw_table(spark, data_dir))
+
+
+def risk_days_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.risk_days_by_city(raw_table(spark, data_dir))
+
+
 # Risk
 
 
