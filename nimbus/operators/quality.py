@@ -46,6 +46,28 @@ def duplicate_fetch_report(raw: DataFrame) -> DataFrame:
     )
 
 
+
+def payload_revision_report(raw: DataFrame) -> DataFrame:
+    """Observations whose repeated fetches disagree, with the columns that changed.
+
+    One row per exact (city_name, api_timestamp) (undated rows one group per
+    city) whose fetches differ on any observed value; two NULLs agree, a
+    NULL and a value do not. ``changed_columns`` lists the columns in raw
+    order. One aggregation, pre-reduced in every map task.
+    """
+    aggs = [F.count(F.lit(1)).alias("fetches")]
+    for c in OBSERVED_VALUES:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    groups = raw.groupBy("city_name", "api_timestamp").agg(*aggs)
+
+    def changed(c: str):
+        mixed = (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("fetches"))
+        return F.when(mixed | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")), F.lit(c))
+
+    names = F.filter(F.array(*[changed(c) for c in OBSERVED_VALUES]), lambda x: x.isNotNull())
+    report = groups.select("city_name", "api_timestamp", "fetches", names.alias("changed_columns"))
+    return report.filter(F.size("changed_columns") > 0)
+
 def ingestion_latency(raw: DataFrame, late_after_s: float = 86_400) -> DataFrame:
     """Per city: how long observations take from measurement to load, in seconds."""
     dated = raw.filter(F.col("api_timestamp").isNotNull())
@@ -252,3 +274,16 @@ FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) AS null_fraction FROM weather_api"
     for c in RAW_COLUMNS
 )
+
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in OBSERVED_VALUES
+)
+
+PAYLOAD_REVISION_REPORT_SQL = f"""
+SELECT city_name, api_timestamp, fetches, changed_columns FROM (
+  SELECT city_name, api_timestamp, count(*) AS fetches,
+    list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM weather_api GROUP BY 1, 2
+) g WHERE len(changed_columns) > 0
+"""

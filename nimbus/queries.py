@@ -241,6 +241,10 @@ def duplicate_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_fetch_report(raw_table(spark, data_dir))
 
 
+def payload_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payload_revision_report(raw_table(spark, data_dir))
+
+
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingestion_latency(raw_table(spark, data_dir))
 

@@ -77,6 +77,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
