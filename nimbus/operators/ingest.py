@@ -82,10 +82,11 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def observation_rows(classified: DataFrame) -> DataFrame:
-    """Usable landed lines as raw rows without ``id``.
+def observation_rows(classified: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Usable landed lines as raw rows, with ``id`` taken from ``id_column``.
 
-    Keeps ``landed_file`` and ``line_no`` for ordering and id assignment.
+    Without ``id_column`` the rows have no id yet. Keeps ``landed_file`` and
+    ``line_no`` for ordering and id assignment.
     """
     usable = classified.filter(F.col("_reason").isNull())
     fields = extracted_fields(F.col("_doc"))
@@ -97,7 +98,8 @@ def observation_rows(classified: DataFrame) -> DataFrame:
             cols.append(F.col("landed_at").alias(c))
         else:
             cols.append(fields[c].alias(c))
-    return usable.select("landed_file", "line_no", *cols, F.col("body").alias("raw_payload"))
+    ident = [F.col(id_column).alias("id")] if id_column else []
+    return usable.select(*ident, "landed_file", "line_no", *cols, F.col("body").alias("raw_payload"))
 
 
 def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,18 +109,18 @@ def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def flatten_payloads(landed: DataFrame, base_id: int) -> DataFrame:
-    """Usable landed lines as complete raw rows, with ids from ``base_id`` upwards."""
-    return with_ids(observation_rows(classify_landed(landed)), base_id)
+    """Usable landed lines as complete raw rows, with distinct ids from ``base_id`` up."""
+    return numbered_observation_rows(landed, base_id)[0]
 
 
-def with_ids(rows: DataFrame, base: Column | int) -> DataFrame:
-    """Give every row a distinct ``id`` from ``base`` upwards, in raw column order.
+def number_rows(df: DataFrame, base: Column | int, name: str = "id") -> DataFrame:
+    """Add a distinct bigint ``name`` to every row, from ``base`` upwards.
 
-    Ids are dense per Spark partition: a small per-partition count gives each
-    partition its offset. Input partitions come straight from a file scan, so
-    recomputing a lost partition gives it the same ids.
+    Numbers are dense per Spark partition: a small per-partition count gives
+    each partition its offset. Input partitions come straight from a file
+    scan, so recomputing a lost partition gives it the same numbers.
     """
-    tagged = rows.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
         "_off",
@@ -127,7 +129,23 @@ def with_ids(rows: DataFrame, base: Column | int) -> DataFrame:
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     b = base if isinstance(base, Column) else F.lit(base)
     joined = tagged.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn("id", (b + F.col("_off") + local).cast("bigint")).select(*RAW_COLUMNS)
+    return joined.withColumn(name, (b + F.col("_off") + local).cast("bigint")).drop("_pid", "_mono", "_off")
+
+
+def with_ids(rows: DataFrame, base: Column | int) -> DataFrame:
+    """Raw rows (without ids) numbered from ``base`` upwards, in raw column order."""
+    return number_rows(rows, base).select(*RAW_COLUMNS)
+
+
+def numbered_observation_rows(landed: DataFrame, base: Column | int) -> tuple[DataFrame, DataFrame]:
+    """(raw rows with ids, quarantined lines) of landed lines.
+
+    Lines are numbered before they are parsed, so the numbering pass reads
+    only the landed text; rejected lines leave gaps in the ids.
+    """
+    classified = classify_landed(number_rows(landed, base, "_line_id"))
+    rows = observation_rows(classified, id_column="_line_id")
+    return rows.select(*RAW_COLUMNS), quarantine_rows(classified)
 
 
 def payload_consistency_check(raw: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ appended to: never updated, never deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators.ingest import classify_landed, observation_rows, quarantine_rows, with_ids
+from nimbus.operators.ingest import numbered_observation_rows
 from nimbus.sources.tables import append_table, read_raw, table_exists
 
 # A hidden folder inside a raw table holding the largest id written so far.
@@ -35,9 +35,12 @@ def stored_max_id(spark: SparkSession, raw_path: str) -> int:
 
 
 def record_max_id(spark: SparkSession, raw_path: str, max_id: int) -> None:
-    """Store ``max_id`` as the raw table's high-water mark (it only ever grows)."""
-    highest = max(max_id, stored_max_id(spark, raw_path))
-    spark.createDataFrame([(highest,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
+    """Store ``max_id`` as the raw table's high-water mark.
+
+    Callers pass a value at or above every id in the table: new ids always
+    start above the previous mark.
+    """
+    spark.createDataFrame([(max_id,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
         _high_water_path(raw_path)
     )
 
@@ -59,12 +62,11 @@ def ingest_landed(
     ``history`` names other tables whose ids the new rows must not reuse.
     Creates either table when absent.
     """
-    classified = classify_landed(landed)
     base = next_id(spark, [raw_path, *(history or [])])
-    rows = with_ids(observation_rows(classified), base)
-    append_table(rows, raw_path)
-    append_table(quarantine_rows(classified), quarantine_path)
-    if table_exists(spark, raw_path):
-        written = read_raw(spark, raw_path).filter(F.col("id") >= F.lit(base)).agg(F.max("id").alias("m")).first()
-        if written is not None and written["m"] is not None:
-            record_max_id(spark, raw_path, int(written["m"]))
+    rows, rejected = numbered_observation_rows(landed, base)
+    written = Observation("appended")
+    append_table(rows.observe(written, F.max("id").alias("max_id")), raw_path)
+    append_table(rejected, quarantine_path)
+    top = written.get.get("max_id")
+    if top is not None:
+        record_max_id(spark, raw_path, int(top))

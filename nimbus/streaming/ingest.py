@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators.ingest import classify_landed, observation_rows, quarantine_rows, with_ids
+from nimbus.operators.ingest import numbered_observation_rows
 from nimbus.plans.ingest import next_id, record_max_id
 from nimbus.schema import LANDED_SCHEMA, RAW_SCHEMA
 from nimbus.sources.tables import read_landed_lines_stream, read_raw, read_stream, table_exists
@@ -50,12 +50,9 @@ def ingest_new_landed_files(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         offset = batch_id - first_batch.setdefault("id", batch_id)
-        classified = classify_landed(batch)
-        rows = with_ids(observation_rows(classified), floor + offset * BATCH_ID_SPAN)
+        rows, rejected = numbered_observation_rows(batch, floor + offset * BATCH_ID_SPAN)
         rows.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_PARTITION}={batch_id}")
-        quarantine_rows(classified).write.mode("overwrite").parquet(
-            f"{quarantine_path}/{BATCH_PARTITION}={batch_id}"
-        )
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_PARTITION}={batch_id}")
 
     query = (
         landed.writeStream.foreachBatch(write_batch)
