@@ -7,7 +7,7 @@ appended to: never updated, never deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators.ingest import numbered_observation_rows
@@ -64,9 +64,10 @@ def ingest_landed(
     """
     base = next_id(spark, [raw_path, *(history or [])])
     rows, rejected = numbered_observation_rows(landed, base)
-    written = Observation("appended")
-    append_table(rows.observe(written, F.max("id").alias("max_id")), raw_path)
+    append_table(rows, raw_path)
     append_table(rejected, quarantine_path)
-    top = written.get.get("max_id")
-    if top is not None:
-        record_max_id(spark, raw_path, int(top))
+    # Lines are numbered densely from the base, so the count of landed lines
+    # bounds every id written; counting needs no parse.
+    lines = landed.count()
+    if lines:
+        record_max_id(spark, raw_path, base + lines - 1)
