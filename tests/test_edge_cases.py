@@ -209,3 +209,34 @@ def test_default_dimension_geocodes_case_but_not_accents(spark):
     s = stg(spark, [{"city_name": "MÁLAGA"}, {"city_name": "Malaga"}, {"city_name": "A Coruña"}])
     got = {r["city_name"]: r["lat"] for r in marts.geocode_cities(s, dim).collect()}
     assert got == {"MÁLAGA": Decimal("36.7213"), "Malaga": None, "A Coruña": Decimal("43.3623")}
+
+
+def test_heavy_observation_time_is_split_and_exact(spark):
+    from pyspark.sql import Window
+
+    from nimbus.operators import sequence
+
+    heavy_t = T0 + dt.timedelta(minutes=30)
+    rows = [{"api_timestamp": T0 + dt.timedelta(minutes=m), "temperature_c": m} for m in (5, 10, 50, 55)]
+    rows += [
+        {"api_timestamp": heavy_t, "ingestion_timestamp": T0 + hours(i % 4) + dt.timedelta(seconds=i), "temperature_c": 100 + i}
+        for i in range(30)
+    ]
+    rows += [{"api_timestamp": T0 + hours(3), "temperature_c": 7}, {"api_timestamp": None, "temperature_c": 8}]
+    s = stg(spark, rows)
+    carry = ["id", "city_name", "api_timestamp", "temperature_c"]
+    ctx = sequence.with_context(s, "city_name", 6, ["temperature_c"], carry, heavy_rows=5)
+    assert ctx.select("_bucket").distinct().count() >= 6
+    w = sequence.bucket_window("city_name")
+    got = sequence.drop_context(
+        ctx.withColumn("prev", F.lag("temperature_c").over(w)).withColumn(
+            "s7", F.sum("temperature_c").over(w.rowsBetween(-6, 0))
+        )
+    ).select("id", "prev", "s7")
+    plain_w = Window.partitionBy("city_name").orderBy(
+        F.col("api_timestamp").asc_nulls_last(), "ingestion_timestamp", "id"
+    )
+    want = s.select(
+        "id", F.lag("temperature_c").over(plain_w).alias("prev"), F.sum("temperature_c").over(plain_w.rowsBetween(-6, 0)).alias("s7")
+    )
+    assert sorted(got.collect()) == sorted(want.collect())
