@@ -101,17 +101,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     items = items.withColumnRenamed("slots", "item_slots").drop("place")
     found = _windows(documents, "doc_id", wanted).drop("place").join(items, "window")
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: (pair["item_slots"] != 0) | (pair["slots"] != 0))
-    found = found.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("window").alias("found"),
-        F.countDistinct(F.when(F.col("slots") == F.col("item_slots"), F.col("window"))).alias("same"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-    )
-    distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[side])))
-    changed = F.col("same") / F.col("windows") < least_share
-    found = found.join(sizes, "item_id").withColumn("share", F.col("found") / F.col("windows"))
-    consistent = (distinct("item_slots") == F.size("pairs")) & (distinct("slots") == F.size("pairs"))
-    return found.where((F.col("share") >= least_share) & (~changed | consistent)).select("doc_id", "item_id", "share", changed.alias("changed"))
+    hit = F.struct("window", "item_slots", "slots")
+    found = _windows(documents, "doc_id", wanted).drop("place").join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_set(hit).alias("hits"))
+    distinct = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda one: one["window"]))) / F.col("windows")
+    found = found.join(sizes, "item_id").withColumn("share", distinct(F.col("hits"))).where(F.col("share") >= least_share)
+    found = found.withColumn("changed", distinct(F.filter("hits", lambda one: one["slots"] == one["item_slots"])) < least_share)
+    # of changed items only: pairs of placeholder values, which must map one to one
+    pair = lambda one: F.zip_with(one["item_slots"], one["slots"], lambda item, own: F.struct(item.alias("item"), own.alias("own")))
+    found = found.withColumn("pairs", F.when(F.col("changed"), F.array_distinct(F.flatten(F.transform("hits", pair)))))
+    one_to_one = (F.size(F.array_distinct("pairs.item")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.own")) == F.size("pairs"))
+    return found.where(~F.col("changed") | one_to_one).select("doc_id", "item_id", "share", "changed")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
