@@ -35,7 +35,9 @@ def epoch_to_utc(seconds: str | Column) -> Column:
     NULL stays NULL, and so does a value outside years 1 to 9999, instead of
     failing the job.
     """
-    micros = F.round(_col(seconds).cast("decimal(38,6)") * F.lit(MICROS_PER_SECOND), 0).try_cast("bigint")
+    exact = _col(seconds).try_cast("decimal(38,6)")
+    exact = F.when(F.abs(exact) <= F.lit(_MAX_EPOCH_MICROS // MICROS_PER_SECOND), exact).cast("decimal(20,6)")
+    micros = F.round(exact * F.lit(MICROS_PER_SECOND), 0).try_cast("bigint")
     in_range = F.abs(micros) < F.lit(_MAX_EPOCH_MICROS) - F.lit(1)
     return F.when(in_range, F.timestamp_add("MICROSECOND", micros, epoch_ntz()))
 

@@ -20,9 +20,14 @@ MISSING_NAME = "missing_name"
 
 
 def parse_document(body: str | Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
+    """The body as a VARIANT, NULL when it is not one complete JSON document.
+
+    The JSON parser stops at the end of the first document, so the body is also
+    read as part of a larger one, which text after its end breaks.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    whole = F.from_json(F.concat(F.lit('{"body":'), b, F.lit(',"ended":1}')), "ended int")
+    return F.when(whole["ended"] == 1, F.try_parse_json(b))
 
 
 def _get(doc: Column, path: str, type_: str) -> Column:

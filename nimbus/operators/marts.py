@@ -156,7 +156,7 @@ def comfort_index(temperature: str = "temperature_c", humidity: str = "humidity_
     t = F.col(temperature).cast(MEASURE)
     h = F.col(humidity).cast("decimal(10,0)")
     factor = F.lit(Decimal("0.55")) - F.lit(Decimal("0.0055")) * h
-    return r2(t - factor * (t - F.lit(Decimal("14.5"))))
+    return F.round(t - factor * (t - F.lit(Decimal("14.5"))), 2).cast(ROUNDED)
 
 
 def climate_comfort_index(stg: DataFrame) -> DataFrame:

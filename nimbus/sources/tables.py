@@ -100,14 +100,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def stream_source(path: str) -> tuple[str, str | None]:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Split a table location into a directory and a file-name filter.
 
-    A streaming file source watches a directory; a single-file table is
-    watched through its parent directory with a name filter.
+    A streaming file source watches a directory. A table stored as a folder of
+    part files is watched itself, whatever its name; a table that is a single
+    file is watched through its parent directory with a name filter.
     """
     base = os.path.basename(path.rstrip("/"))
-    if base.endswith(".parquet") and not path.endswith("/"):
+    if base.endswith(".parquet") and not _is_folder(spark, path):
         return os.path.dirname(path.rstrip("/")), base
     return path, None
 
@@ -119,7 +126,7 @@ def read_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a Parquet table as a stream of its files, with a declared schema."""
-    directory, name_filter = stream_source(path)
+    directory, name_filter = stream_source(spark, path)
     reader = spark.readStream.schema(schema)
     if name_filter is not None:
         reader = reader.option("pathGlobFilter", name_filter)
