@@ -1,10 +1,12 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are words and word beginnings that occur far more often in one class of
-the labelled sample. Examples are kept in an inverted index whose blocks know
+Terms are words and word beginnings that occur far more often in toxic texts of
+the labelled sample. The second and third use of a term in a text count as terms
+of their own: a word that clean texts use once may mark toxic ones that repeat
+it. Examples are kept in an inverted index whose blocks know
 the largest weight of every term: blocks are visited in order of the highest
 cosine they could hold, and the search ends when no block can improve the
-nearest neighbours, so they are exact. Neighbours vote by their cosine.
+nearest neighbours, so they are exact. Neighbours vote by a power of their cosine.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from nimbus.llm.samples import held_out, labelled_sample
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 BLOCK = 64
 NEIGHBOURS = 15
+#: Neighbours vote by this power of their cosine, so that a few close ones outweigh many distant ones.
+VOTE_POWER = 4
+#: So many uses of a term in one text are told apart.
+USES = 3
 #: Weight of the rate among examples without any term, which settles documents without near examples.
 PRIOR_WEIGHT = 0.2
 
@@ -33,21 +39,34 @@ def terms_of(word: bytes) -> list[bytes]:
     return [word, *(word[:size] + b"*" for size in (4, 5, 6) if len(word) > size)]
 
 
+def uses_of(text: bytes) -> list[bytes]:
+    """The terms of a text, each followed by the number of its first, second or third use."""
+    counts: Counter = Counter()
+    for word, count in Counter(text.translate(WORD_BYTES).split()).items():
+        for term in terms_of(word):
+            counts[term] += count
+    return [term + b"%d" % use for term, count in counts.items() for use in range(1, min(count, USES) + 1)]
+
+
 class Terms(dict):
-    """Positions of the known terms of a word, found once for each word."""
+    """The known terms of a word, found once for each word."""
 
     def __init__(self, known: dict[bytes, int]):
         super().__init__()
-        self.known = known
+        self.places: dict[bytes, list[tuple[int, int]]] = {}
+        for term, place in known.items():
+            self.places.setdefault(term[:-1], []).append((int(term[-1:]), place))
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> tuple[bytes, ...]:
         if len(self) > 500_000:
             self.clear()
-        self[word] = found = tuple(self.known[term] for term in terms_of(word) if term in self.known)
+        self[word] = found = tuple(term for term in terms_of(word) if term in self.places)
         return found
 
     def count(self, text: bytes) -> Counter:
-        return Counter(term for found in filter(None, map(self.__getitem__, text.translate(WORD_BYTES).split())) for term in found)
+        """How often each known term occurs from its numbered use on."""
+        counts = Counter(term for found in filter(None, map(self.__getitem__, text.translate(WORD_BYTES).split())) for term in found)
+        return Counter({place: count - use + 1 for term, count in counts.items() for use, place in self.places[term] if count >= use})
 
 
 @dataclass(frozen=True)
@@ -87,7 +106,8 @@ class ExampleIndex:
             near, rows = np.append(near, cosine[found]), np.append(rows, found + block * BLOCK)
             order = np.lexsort((rows, -near))[:NEIGHBOURS]
             near, rows = near[order], rows[order]
-        vote = (near @ self.toxic[rows] + PRIOR_WEIGHT * self.prior) / (near.sum() + PRIOR_WEIGHT)
+        votes = near**VOTE_POWER
+        vote = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
         return float(vote), self.ids[rows[:3]].tolist()
 
 
@@ -97,7 +117,7 @@ def _choose_terms(sample: DataFrame, most_terms: int) -> list[bytes]:
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         found: list[tuple[bytes, int]] = []
         for text, target in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-            found += [(term, target) for term in {t for word in set(text.translate(WORD_BYTES).split()) for t in terms_of(word)}]
+            found += [(term, target) for term in uses_of(text)]
         return pa.RecordBatch.from_arrays([pa.array([t for t, _ in found], pa.binary()), pa.array([y for _, y in found], pa.int32())], names=["term", "target"])
 
     counts = map_batches(sample.select("text", "target"), step, "term binary, target int").groupBy("term").agg(F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("clean"))

@@ -205,6 +205,15 @@ def test_classifiers_on_held_out_documents(spark):
         assert len(held) > 200 and np.mean([r.predicted == target(r.doc_id) for r in held]) > 0.98
 
 
+def test_repeated_use_of_a_word_marks_toxic_texts(spark):
+    # Made up: clean texts use the word once, toxic ones again and again.
+    texts = [(i, prose(i, 40) + " grumbling" * (4 if i % 4 == 0 else i % 2)) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    held = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels)).where("held_out").collect()
+    assert len(held) > 100 and all(row.predicted == (row.doc_id % 4 == 0) for row in held)
+
+
 def test_empty_tables(spark, documents, tmp_path):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
