@@ -16,6 +16,7 @@ from nimbus.sources.tables import append_table, read_raw, table_exists
 # A hidden folder inside a raw table holding the largest id written so far.
 # Readers of the table skip names starting with an underscore.
 HIGH_WATER = "_id_high_water"
+MARK_SCHEMA = "max_id bigint"
 
 
 def _high_water_path(raw_path: str) -> str:
@@ -23,15 +24,20 @@ def _high_water_path(raw_path: str) -> str:
 
 
 def stored_max_id(spark: SparkSession, raw_path: str) -> int:
-    """Largest id in a raw table: from its high-water mark, else by a scan of ``id``."""
+    """Largest id given out for a raw table: from its high-water mark, else by a scan of ``id``.
+
+    A run stopped while it replaced the mark leaves none; all rows written
+    until then are in the table, so the scan is right.
+    """
     if not table_exists(spark, raw_path):
         return 0
     mark = _high_water_path(raw_path)
+    found = None
     if table_exists(spark, mark):
-        row = spark.read.parquet(mark).agg(F.max("max_id").alias("m")).first()
-    else:
-        row = read_raw(spark, raw_path).agg(F.max("id").alias("m")).first()
-    return int(row["m"]) if row is not None and row["m"] is not None else 0
+        found = spark.read.schema(MARK_SCHEMA).parquet(mark).agg(F.max("max_id")).first()[0]
+    if found is None:
+        found = read_raw(spark, raw_path).agg(F.max("id")).first()[0]
+    return int(found or 0)
 
 
 def record_max_id(spark: SparkSession, raw_path: str, max_id: int) -> None:
@@ -40,7 +46,7 @@ def record_max_id(spark: SparkSession, raw_path: str, max_id: int) -> None:
     Callers pass a value at or above every id in the table: new ids always
     start above the previous mark.
     """
-    spark.createDataFrame([(max_id,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(max_id,)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         _high_water_path(raw_path)
     )
 
@@ -50,6 +56,20 @@ def next_id(spark: SparkSession, raw_paths: list[str]) -> int:
     return max([0, *[stored_max_id(spark, p) for p in raw_paths]]) + 1
 
 
+def reserve_ids(spark: SparkSession, raw_path: str, landed: DataFrame, floor: int = 1) -> int:
+    """The first of as many unused ids as ``landed`` has lines, at least ``floor``.
+
+    The high-water mark moves before any row is written, so a run that stops
+    halfway leaves a gap in the ids and the next run repeats none. Lines are
+    numbered densely, so their count bounds every id; counting needs no parse.
+    """
+    base = max(floor, stored_max_id(spark, raw_path) + 1)
+    lines = landed.count()
+    if lines:
+        record_max_id(spark, raw_path, base + lines - 1)
+    return base
+
+
 def ingest_landed(
     spark: SparkSession,
     landed: DataFrame,
@@ -62,12 +82,7 @@ def ingest_landed(
     ``history`` names other tables whose ids the new rows must not reuse.
     Creates either table when absent.
     """
-    base = next_id(spark, [raw_path, *(history or [])])
+    base = reserve_ids(spark, raw_path, landed, next_id(spark, history or []))
     rows, rejected = numbered_observation_rows(landed, base)
     append_table(rows, raw_path)
     append_table(rejected, quarantine_path)
-    # Lines are numbered densely from the base, so the count of landed lines
-    # bounds every id written; counting needs no parse.
-    lines = landed.count()
-    if lines:
-        record_max_id(spark, raw_path, base + lines - 1)

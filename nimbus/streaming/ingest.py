@@ -5,8 +5,8 @@ which files were taken, so each run takes only files not seen before and a
 run that finds none appends nothing. Each micro-batch writes its raw rows
 and its quarantined lines to partitions ``ingest_batch=<id>``; a batch
 replayed after a stop replaces its own partitions, so no line is lost or
-doubled. Ids are unique across batches and above every id already stored;
-after a run the table's high-water mark covers every id the run could use.
+doubled. Each batch reserves its ids above every id given out before, and does
+so before it writes, so ids stay unique when a run stops between two batches.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators.ingest import numbered_observation_rows
-from nimbus.plans.ingest import next_id, record_max_id
+from nimbus.plans.ingest import next_id, reserve_ids
 from nimbus.schema import LANDED_SCHEMA, RAW_SCHEMA
 from nimbus.sources.tables import read_landed_lines_stream, read_raw, read_stream, table_exists
 from nimbus.streaming.changelog import run_until_caught_up
 
-# Ids reserved per micro-batch.
-BATCH_ID_SPAN = 1 << 40
 BATCH_PARTITION = "ingest_batch"
 
 
@@ -39,18 +37,14 @@ def ingest_new_landed_files(
     ``landing_format`` is ``"parquet"`` for landed-row tables or ``"jsonl"``
     for files of raw API responses, one per line.
     """
-    floor = next_id(spark, [raw_path, *(history or [])])
+    floor = next_id(spark, history or [])
     if landing_format == "jsonl":
         landed = read_landed_lines_stream(spark, landing_path, max_files_per_trigger)
     else:
         landed = read_stream(spark, landing_path, LANDED_SCHEMA, max_files_per_trigger)
 
-    # Batches of this run take consecutive id spans above the floor.
-    first_batch: dict[str, int] = {}
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        offset = batch_id - first_batch.setdefault("id", batch_id)
-        rows, rejected = numbered_observation_rows(batch, floor + offset * BATCH_ID_SPAN)
+        rows, rejected = numbered_observation_rows(batch, reserve_ids(spark, raw_path, batch, floor))
         rows.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_PARTITION}={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_PARTITION}={batch_id}")
 
@@ -61,10 +55,6 @@ def ingest_new_landed_files(
         .start()
     )
     run_until_caught_up(query)
-    progress = query.lastProgress
-    if "id" in first_batch and progress is not None and progress.get("batchId") is not None:
-        spans = int(progress["batchId"]) - first_batch["id"] + 1
-        record_max_id(spark, raw_path, floor + spans * BATCH_ID_SPAN - 1)
 
 
 def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:

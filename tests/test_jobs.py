@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from nimbus import queries as q
@@ -86,6 +87,29 @@ def test_stream_ingest_takes_each_file_once(spark, odd):
     assert rejected + len(ids) == landed.count()
 
 
+def test_ids_stay_unique_when_an_ingest_stops_between_batches(spark, odd, monkeypatch):
+    work = scratch()
+    landing, raw, quarantine, ck = (f"{work}/{n}" for n in ("landing", "raw", "quarantine", "ck"))
+    landed = q.landed_table(spark, odd)
+    list(_split_landing(spark, landed, landing, 3))
+    number, calls = stream_ingest.numbered_observation_rows, []
+
+    def stop_at_second_batch(batch, base):
+        calls.append(base)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return number(batch, base)
+
+    monkeypatch.setattr(stream_ingest, "numbered_observation_rows", stop_at_second_batch)
+    with pytest.raises(Exception, match="stopped"):
+        stream_ingest.ingest_new_landed_files(spark, landing, raw, quarantine, ck, max_files_per_trigger=1)
+    assert 0 < stream_ingest.read_ingested(spark, raw).count() + read_table(spark, quarantine).count() < landed.count()
+    stream_ingest.ingest_new_landed_files(spark, landing, raw, quarantine, ck, max_files_per_trigger=1)
+    ids = [r["id"] for r in stream_ingest.read_ingested(spark, raw).select("id").collect()]
+    assert len(ids) == len(set(ids))
+    assert len(ids) + read_table(spark, quarantine).count() == landed.count()
+
+
 def _raw_stream_dir(spark, raw, parts):
     folder = scratch() + "/raw"
     bucket = F.pmod(F.col("id"), F.lit(parts))

@@ -94,6 +94,19 @@ def test_rain_classifier_beats_base_rate_on_held_out_rows(spark, sf001):
     assert quality["accuracy"] >= 1 - quality["base_rate"]
 
 
+def test_repeated_fetches_are_held_out_together(spark, sf001):
+    rows = learning.rain_training_rows(q.raw_table(spark, sf001))
+    sides = rows.groupBy("city_name", "api_timestamp").agg(F.count_distinct("held_out").alias("n"))
+    assert sides.filter("n > 1").count() == 0
+
+
+def test_backtest_learns_from_earlier_days_only(spark, sf001):
+    feats = learning.forecast_features(q.raw_table(spark, sf001)).filter(F.col("label").isNotNull())
+    earlier, later = learning.split_by_date(feats)
+    last_label = earlier.agg(F.max(F.date_add("weather_date", 1))).first()[0]
+    assert last_label < later.agg(F.min("weather_date")).first()[0]
+
+
 def test_forecast_beats_persistence_on_held_out_days(spark, sf001):
     row = learning.forecast_backtest(q.raw_table(spark, sf001)).first()
     assert row["rows"] > 50 and math.isfinite(row["model_rmse"])
