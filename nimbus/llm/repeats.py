@@ -1,10 +1,16 @@
 """Removal of passages that an earlier document already has, byte by byte.
 
 A byte goes if it lies in a run of 50 bytes that also starts in a document
-with a smaller id. Equal runs of 50 bytes hold the same anchor: the 18-byte
-gram with the smallest hash. So only anchors travel, one for about 17 bytes,
-and of these only such that several documents may share. Where documents meet
-at an anchor, the bytes around it decide which runs are equal.
+with a smaller id. Equal runs hold the same grams of 16 bytes, so the lowest
+gram hash of a run tells which task decides it. Neighbouring runs of equal
+lowest hash travel together as one stretch of text, and only such that several
+documents may share.
+
+Each task takes its stretches in the order of doc_id and keeps a logarithmic
+family of suffix arrays: a new batch gets a sorted array of its suffixes, is
+scanned against the arrays of earlier batches, and arrays of like size are
+merged. Only suffixes not seen before enter the family, so copies take no room.
+As just the first 50 bytes of a suffix matter, their 64-bit hash gives the order.
 """
 
 from __future__ import annotations
@@ -14,60 +20,89 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.llm.batches import group_starts, map_batches, utf8, whole_groups
+from nimbus.llm.batches import group_starts, map_batches, starts_of, utf8
 
-RUN, GRAM = 50, 18
-REACH = RUN - GRAM
-#: The filter of shared anchors has 2**28 bits (32 MB) at any data size, built in 256 ranges.
+RUN, GRAM = 50, 16
+#: The filter of shared stretches has 2**28 bits (32 MB) at any data size, built in 256 ranges.
 FILTER_BITS, RANGE_BITS = 28, 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: For the hash of a run: a random number for each byte value, and powers of an odd base with their inverses.
-BYTE_NUMBERS = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
-BASE = 0x5851F42D4C957F2D
-POWERS = np.array([pow(BASE, i, 2**64) for i in range(RUN + REACH)], np.uint64)
-INVERSES = np.array([pow(pow(BASE, -1, 2**64), i, 2**64) for i in range(REACH + 1)], np.uint64)
 
 
-def _sliding(values: np.ndarray, width: int, function: np.ufunc) -> np.ndarray:
-    """The function over every run of width values."""
-    done = 1
+def _join(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of strings from the hashes of two parts that cover them."""
+    mixed = (first * MIX ^ second) * MIX
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _grams(flat: bytes) -> np.ndarray:
+    words = np.ndarray(len(flat) - 7, "<u8", flat, 0, (1,)).astype(np.uint64)
+    return _join(words[:-8], words[8:])
+
+
+def _runs(grams: np.ndarray) -> np.ndarray:
+    halves = _join(grams[:-GRAM], grams[GRAM:])
+    return _join(halves[: 2 * GRAM - RUN], halves[RUN - 2 * GRAM :])
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """The lowest gram hash of every run, spread evenly over all 64-bit numbers."""
+    done, width = 1, RUN - GRAM + 1
     while done < width:
         step = min(done, width - done)
-        values = function(values[:-step], values[step:])
+        grams = np.minimum(grams[:-step], grams[step:])
         done += step
-    return values
-
-
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the grams that are smallest in some run of 50 bytes."""
-    if len(text) < RUN:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    size = len(text) - GRAM + 1
-    part = lambda at, kind: np.ndarray(size, kind, text, at, (1,)).astype(np.uint64)
-    hashes = (part(0, "<u8") * MIX ^ part(8, "<u8")) * MIX
-    hashes ^= hashes >> np.uint64(32)
-    hashes = (hashes ^ part(16, "<u2")) * MIX
-    hashes ^= hashes >> np.uint64(29)
-    lowest = _sliding(hashes, REACH + 1, np.minimum)
-    edge = np.zeros(REACH, np.uint64)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), REACH + 1, np.maximum) == hashes)
-    return places, hashes[places]
-
-
-def _shared_anchors(documents: DataFrame) -> np.ndarray:
-    """A bit for each range of anchor hashes: whether two documents may share one."""
+    return grams * MIX
+
+
+def _places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of texts that stand one after another: the text's number, and the place in the whole."""
+    counts = np.maximum(lengths - RUN + 1, 0)
+    shift = np.repeat(starts_of(lengths) - starts_of(counts), counts)
+    return np.repeat(np.arange(len(lengths)), counts), np.arange(len(shift)) + shift
+
+
+def _lengths(texts: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64, len(texts))
+
+
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+
+
+def _spans(doc_id: np.ndarray, text_hash: np.ndarray, first: np.ndarray, until: np.ndarray) -> list[pa.Array]:
+    """doc_id, text_hash and the merged spans of each document, from spans in order."""
+    begins = np.zeros(len(first), bool)
+    begins[group_starts([doc_id, text_hash])] = True
+    begins[1:] |= first[1:] > until[:-1]
+    begin = np.flatnonzero(begins)
+    ends = np.append(begins[1:], True)[: len(first)]
+    pairs = np.stack([first[begin], until[ends]], axis=1).astype("<i4")
+    doc_id, text_hash = doc_id[begin], text_hash[begin]
+    document = group_starts([doc_id, text_hash])
+    return [pa.array(doc_id[document]), pa.array(text_hash[document]), _binaries(pairs, np.append(document[1:], len(begin))[: len(document)] * 8)]
+
+
+def _shared_keys(documents: DataFrame) -> np.ndarray:
+    """A bit for each range of keys: whether two documents may share one."""
     low = FILTER_BITS - RANGE_BITS
 
-    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = np.concatenate([np.unique(anchors(text)[1] >> np.uint64(64 - FILTER_BITS)) for text in utf8(batch.column(0))]).astype(np.uint32)
+    def gather(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        texts = utf8(batch.column(0))
+        text, at = _places(_lengths(texts))
+        if not len(at):
+            return None
+        slots = _keys(_grams(b"".join(texts)))[at] >> np.uint64(64 - FILTER_BITS)
+        begin = group_starts([text, slots])
+        found = np.unique(slots[begin] << np.uint64(32) | text[begin].astype(np.uint64)) >> np.uint64(32)
         values, counts = np.unique(found, return_counts=True)
-        found = np.repeat(values, np.minimum(counts, 2))
-        cuts = np.searchsorted(found, np.arange((1 << RANGE_BITS) + 1) << low)
-        packed = [found[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), pa.array(packed, pa.binary())], names=["range", "found"])
+        found = np.repeat(values, np.minimum(counts, 2)).astype("<u4")
+        cuts = np.searchsorted(found, np.arange(1, (1 << RANGE_BITS) + 1) << low)
+        return pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), _binaries(found, cuts * 4)], names=["range", "found"])
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen, again = -1, np.zeros(0, bool), np.zeros(0, bool)
@@ -78,9 +113,10 @@ def _shared_anchors(documents: DataFrame) -> np.ndarray:
                     if current >= 0:
                         yield out()
                     current, seen, again = number, np.zeros(1 << low, bool), np.zeros(1 << low, bool)
-                places, counts = np.unique(np.frombuffer(packed, "<u4") & ((1 << low) - 1), return_counts=True)
-                again[places[seen[places] | (counts > 1)]] = True
-                seen[places] = True
+                slots = np.frombuffer(packed, "<u4") & ((1 << low) - 1)
+                again[slots[seen[slots]]] = True
+                again[slots[1:][slots[1:] == slots[:-1]]] = True
+                seen[slots] = True
         if current >= 0:
             yield out()
 
@@ -91,89 +127,120 @@ def _shared_anchors(documents: DataFrame) -> np.ndarray:
     return shared
 
 
-def _surroundings(documents: DataFrame, shared: np.ndarray) -> DataFrame:
-    """Anchors that may be shared, with the bytes of all runs that hold them."""
-    sent = documents.sparkSession.sparkContext.broadcast(shared)
+def _earliest(values: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, the smallest doc_id of each, and which of them each row has."""
+    order = np.argsort(values)
+    ordered = values[order]
+    begin = group_starts([ordered])
+    which = np.empty(len(values), np.int64)
+    which[order] = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(values))))
+    return ordered[begin], np.minimum.reduceat(doc_id[order], begin), which
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, hashes, places, sizes, around = [], [], [], [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-            at, found = anchors(text)
-            slot = found >> np.uint64(64 - FILTER_BITS)
-            wanted = (sent.value[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 > 0
-            at, found = at[wanted], found[wanted]
-            padded = np.zeros(len(text) + 2 * RUN, np.uint8)
-            padded[REACH : REACH + len(text)] = np.frombuffer(text, np.uint8)
-            around.append(padded[at[:, None] + np.arange(RUN + REACH)])
-            hashes.append(found.view(np.int64))
-            places.append(at)
-            ids += [doc_id] * len(at)
-            sizes += [len(text)] * len(at)
-        flat = np.concatenate(around)
-        offsets = pa.py_buffer(np.arange(len(flat) + 1, dtype=np.int32) * (RUN + REACH))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(ids, pa.int64()), pa.array(np.concatenate(places).astype(np.int32)), pa.array(sizes, pa.int32()), pa.Array.from_buffers(pa.binary(), len(flat), [None, offsets, pa.py_buffer(flat.tobytes())])], names=["anchor", "doc_id", "place", "size", "around"])
-
-    return map_batches(documents.where("doc_id is not null").select("doc_id", "text"), step, "anchor long, doc_id long, place int, size int, around binary")
-
-
-def _repeated_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For anchors sorted by hash: which runs around them start in an earlier document too.
-
-    Bit i of runs stands for the run that starts i bytes before the anchor.
+
+def _stretches(documents: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Stretches that several documents may share.
+
+    Of equal stretches within one slice of a partition only the earliest
+    document's is still open. The others are settled: one row per document
+    with start -1 and all such spans.
     """
-    for rows in whole_groups(batches, ["anchor"]):
-        anchor, doc_id, place, size = (rows.column(name).to_numpy() for name in ("anchor", "doc_id", "place", "size"))
-        starts = group_starts([anchor])
-        together = np.repeat(np.diff(np.append(starts, len(anchor))) > 1, np.diff(np.append(starts, len(anchor))))
-        if not together.any():
+    sent = documents.sparkSession.sparkContext.broadcast(shared)
+    names = ["key", "doc_id", "text_hash", "start", "stretch"]
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        texts = utf8(batch.column(2))
+        lengths, flat = _lengths(texts), b"".join(texts)
+        text, at = _places(lengths)
+        if not len(at):
+            return None
+        grams = _grams(flat)
+        keys, runs = _keys(grams)[at], _runs(grams)[at]
+        begin = group_starts([text, keys])
+        size, content = np.diff(np.append(begin, len(at))) + RUN - 1, np.add.reduceat(runs, begin)
+        slot = keys[begin] >> np.uint64(64 - FILTER_BITS)
+        wanted = (sent.value[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 > 0
+        if not wanted.any():
+            return None
+        begin, size, content = begin[wanted], size[wanted], content[wanted]
+        key, at, text = keys[begin].view(np.int64), at[begin], text[begin]
+        start = at - starts_of(lengths)[text]
+        doc_id, text_hash = (batch.column(i).to_numpy()[text] for i in (0, 1))
+        _, first, which = _earliest(content, doc_id)
+        settled = doc_id > first[which]
+        spans = _spans(*(column[settled] for column in (doc_id, text_hash, start, start + size)))
+        key, doc_id, text_hash, start, at, size = (column[~settled] for column in (key, doc_id, text_hash, start, at, size))
+        letters = np.frombuffer(flat, np.uint8)[np.arange(size.sum()) + np.repeat(at - starts_of(size), size)]
+        still_open = [pa.array(key), pa.array(doc_id), pa.array(text_hash), pa.array(start.astype(np.int32)), _binaries(letters, np.cumsum(size))]
+        decided = [spans[1], *spans[:2], pa.array(np.full(len(spans[0]), -1, np.int32)), spans[2]]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(pair) for pair in zip(still_open, decided, strict=True)], names=names)
+
+    known = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return map_batches(known, step, "key long, doc_id long, text_hash long, start int, stretch binary")
+
+
+def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of runs that an earlier document has, from stretches in the order of doc_id."""
+    names = ["doc_id", "text_hash", "spans"]
+    family: list[tuple[np.ndarray, np.ndarray]] = []  # suffixes in order, and the first document of each
+    for batch in batches:
+        decided = pc.less(batch.column("start"), 0)
+        yield pa.RecordBatch.from_arrays([batch.filter(decided).column(name) for name in ("doc_id", "text_hash", "stretch")], names=names)
+        rows = batch.filter(pc.invert(decided))
+        if rows.num_rows == 0:
             continue
-        rows, anchor, doc_id, place, size = rows.filter(pa.array(together)), anchor[together], doc_id[together], place[together], size[together]
-        around = np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint8).reshape(-1, RUN + REACH)
-        sums = np.zeros((len(around), RUN + REACH + 1), np.uint64)
-        np.cumsum(BYTE_NUMBERS[around] * POWERS, axis=1, out=sums[:, 1:])
-        runs = np.zeros(len(around), np.int64)
-        for before in range(REACH + 1):
-            first = REACH - before
-            inside = np.flatnonzero((place >= before) & (place - before + RUN <= size))
-            value = ((sums[inside, first + RUN] - sums[inside, first]) * INVERSES[first]) ^ (anchor[inside].view(np.uint64) * MIX)
-            order = np.argsort(value, kind="stable")
-            value, own = value[order], doc_id[inside][order]
-            if len(own):
-                begin = group_starts([value])
-                earliest = np.repeat(np.minimum.reduceat(own, begin), np.diff(np.append(begin, len(own))))
-                runs[inside[order[own > earliest]]] |= 1 << before
-        found = np.flatnonzero(runs)
-        yield pa.RecordBatch.from_arrays([pa.array(doc_id[found]), pa.array(place[found]), pa.array(runs[found])], names=["doc_id", "place", "runs"])
-
-
-def _without(text: bytes, found: list[tuple[int, int]]) -> tuple[bytes, int, int]:
-    """The text without the repeated runs, the bytes removed and the spans they form."""
-    if not found:
+        texts = rows.column("stretch").to_pylist()
+        lengths = _lengths(texts)
+        text, at = _places(lengths)
+        doc_id, text_hash, start = (rows.column(name).to_numpy()[text] for name in ("doc_id", "text_hash", "start"))
+        suffixes, first, which = _earliest(_runs(_grams(b"".join(texts)))[at], doc_id)
+        new = np.ones(len(suffixes), bool)
+        for known, owner in family:
+            place = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
+            same = known[place] == suffixes
+            first[same] = np.minimum(first[same], owner[place[same]])
+            new &= ~same
+        repeated = doc_id > first[which]
+        start = (start + at - starts_of(lengths)[text])[repeated]
+        yield pa.RecordBatch.from_arrays(_spans(doc_id[repeated], text_hash[repeated], start, start + RUN), names=names)
+        if new.any():
+            family.append((suffixes[new], first[new]))
+        while len(family) > 1 and len(family[-2][0]) < 2 * len(family[-1][0]):
+            known, owner = (np.concatenate(pair) for pair in zip(family.pop(), family.pop(), strict=True))
+            order = np.argsort(known, kind="stable")
+            family.append((known[order], owner[order]))
+
+
+def _without(text: bytes, spans: list[bytes]) -> tuple[bytes, int, int]:
+    """The text without the spans, the bytes removed and the runs they form."""
+    if not spans:
         return text, 0, 0
-    places, runs = np.array(found, np.int64).T
-    starts = np.unique(np.concatenate([places[runs >> before & 1 > 0] - before for before in range(REACH + 1)]))
+    first, until = np.frombuffer(b"".join(spans), "<i4").reshape(-1, 2).T
     change = np.zeros(len(text) + 1, np.int32)
-    change[starts] += 1
-    np.subtract.at(change, starts + RUN, 1)
+    np.add.at(change, first, 1)
+    np.subtract.at(change, until, 1)
     removed = np.cumsum(change[:-1]) > 0
-    spans = int(removed[0]) + np.count_nonzero(removed[1:] & ~removed[:-1])
-    return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed.sum()), spans
+    runs = int(removed[0]) + np.count_nonzero(removed[1:] & ~removed[:-1])
+    return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed.sum()), runs
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes).
 
     Texts count as UTF-8, null as empty. Matches never cross documents. Rows
-    with a null doc_id keep all their bytes and take nothing from others.
+    with a null doc_id keep all their bytes and take nothing from others. Rows
+    that repeat a doc_id are each judged by their own text and take nothing
+    from each other.
     """
-    around = _surroundings(documents, _shared_anchors(documents)).repartition("anchor").sortWithinPartitions("anchor")
-    runs = around.mapInArrow(_repeated_runs, "doc_id long, place int, runs long")
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "runs")).alias("found"))
-    joined = documents.select("doc_id", "text").join(runs, "doc_id", "left").select("doc_id", "text", "found.place", "found.runs")
+    stretches = _stretches(documents, _shared_keys(documents.where("doc_id is not null")))
+    stretches = stretches.repartition("key").sortWithinPartitions("doc_id", "text_hash", "start")
+    spans = stretches.mapInArrow(_search, "doc_id long, text_hash long, spans binary")
+    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("spans").alias("spans"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    joined = texts.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = utf8(batch.column(1))
-        out = [_without(text, list(zip(places or [], runs or [], strict=True))) for text, places, runs in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+        out = [_without(text, spans) for text, spans in zip(texts, batch.column(2).to_pylist(), strict=True)]
         columns = [[len(text) for text in texts], [n for _, n, _ in out], [n for _, _, n in out], [hashlib.sha256(kept).hexdigest() for kept, _, _ in out], [kept for kept, _, _ in out]]
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 3, pa.string(), pa.binary()], strict=True))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 

@@ -78,6 +78,14 @@ def test_repeated_runs_are_removed_exactly(documents, texts):
         assert row.kept == kept and row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeated_ids_are_judged_by_their_own_text(spark):
+    one, two = prose(1, 40), prose(2, 90)
+    df = spark.createDataFrame([(1, one), (5, one), (5, two), (5, two), (7, two), (None, two)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(df).collect())
+    a, b = len(one.encode()), len(two.encode())
+    assert found == [(0, b, 0), (1, a, 0), (5, a, a), (5, b, 0), (5, b, 0), (7, b, b)]
+
+
 def _fingerprint(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
     parts = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
