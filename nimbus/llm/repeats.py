@@ -21,14 +21,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.batches import group_starts, map_batches, starts_of, utf8
 
 RUN, GRAM = 50, 16
-#: The filter of shared stretches has 2**28 bits (32 MB) at any data size, built in 256 ranges.
-FILTER_BITS, RANGE_BITS = 28, 8
+#: The filter of shared stretches has 2**28 bits (32 MB) at any data size, built in ranges of 2**16.
+FILTER_BITS, RANGE_BITS = 28, 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,9 +101,9 @@ def _shared_keys(documents: DataFrame) -> np.ndarray:
         begin = group_starts([text, slots])
         found = np.unique(slots[begin] << np.uint64(32) | text[begin].astype(np.uint64)) >> np.uint64(32)
         values, counts = np.unique(found, return_counts=True)
-        found = np.repeat(values, np.minimum(counts, 2)).astype("<u4")
+        found = np.repeat(values, np.minimum(counts, 2))
         cuts = np.searchsorted(found, np.arange(1, (1 << RANGE_BITS) + 1) << low)
-        return pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), _binaries(found, cuts * 4)], names=["range", "found"])
+        return pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), _binaries(found.astype("<u2"), cuts * 2)], names=["range", "found"])
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen, again = -1, np.zeros(0, bool), np.zeros(0, bool)
@@ -113,7 +114,7 @@ def _shared_keys(documents: DataFrame) -> np.ndarray:
                     if current >= 0:
                         yield out()
                     current, seen, again = number, np.zeros(1 << low, bool), np.zeros(1 << low, bool)
-                slots = np.frombuffer(packed, "<u4") & ((1 << low) - 1)
+                slots = np.frombuffer(packed, "<u2")
                 again[slots[seen[slots]]] = True
                 again[slots[1:][slots[1:] == slots[:-1]]] = True
                 seen[slots] = True
@@ -162,7 +163,7 @@ def _stretches(documents: DataFrame, shared: np.ndarray) -> DataFrame:
         if not wanted.any():
             return None
         begin, size, content = begin[wanted], size[wanted], content[wanted]
-        key, at, text = keys[begin].view(np.int64), at[begin], text[begin]
+        key, at, text = (keys[begin] >> np.uint64(32)).astype(np.uint32).view(np.int32), at[begin], text[begin]
         start = at - starts_of(lengths)[text]
         doc_id, text_hash = (batch.column(i).to_numpy()[text] for i in (0, 1))
         _, first, which = _earliest(content, doc_id)
@@ -174,8 +175,8 @@ def _stretches(documents: DataFrame, shared: np.ndarray) -> DataFrame:
         decided = [spans[1], *spans[:2], pa.array(np.full(len(spans[0]), -1, np.int32)), spans[2]]
         return pa.RecordBatch.from_arrays([pa.concat_arrays(pair) for pair in zip(still_open, decided, strict=True)], names=names)
 
-    known = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return map_batches(known, step, "key long, doc_id long, text_hash long, start int, stretch binary")
+    known = documents.where("doc_id is not null").select("doc_id", F.hash("text").alias("text_hash"), "text")
+    return map_batches(known, step, "key int, doc_id long, text_hash int, start int, stretch binary")
 
 
 def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +211,12 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             family.append((known[order], owner[order]))
 
 
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress each text, as all texts have to meet their spans over a shuffle."""
+    packed = pa.array([zstandard.compress(text) for text in utf8(batch.column(2))], pa.binary())
+    return pa.RecordBatch.from_arrays([*batch.columns[:2], packed], names=["doc_id", "text_hash", "packed"])
+
+
 def _without(text: bytes, spans: list[bytes]) -> tuple[bytes, int, int]:
     """The text without the spans, the bytes removed and the runs they form."""
     if not spans:
@@ -233,13 +240,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     stretches = _stretches(documents, _shared_keys(documents.where("doc_id is not null")))
     stretches = stretches.repartition("key").sortWithinPartitions("doc_id", "text_hash", "start")
-    spans = stretches.mapInArrow(_search, "doc_id long, text_hash long, spans binary")
+    spans = stretches.mapInArrow(_search, "doc_id long, text_hash int, spans binary")
     spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("spans").alias("spans"))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    joined = texts.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
+    texts = map_batches(documents.select("doc_id", F.hash("text").alias("text_hash"), "text"), _pack, "doc_id long, text_hash int, packed binary")
+    joined = texts.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "packed", "spans")
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = utf8(batch.column(1))
+        texts = [zstandard.decompress(packed) for packed in batch.column(1).to_pylist()]
         out = [_without(text, spans) for text, spans in zip(texts, batch.column(2).to_pylist(), strict=True)]
         columns = [[len(text) for text in texts], [n for _, n, _ in out], [n for _, _, n in out], [hashlib.sha256(kept).hexdigest() for kept, _, _ in out], [kept for kept, _, _ in out]]
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 3, pa.string(), pa.binary()], strict=True))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
