@@ -122,7 +122,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     """
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = files.select("path", "length", first.alias("first"))
-    ranges = ranges.repartition(F.col("path"), F.col("first"))
+    # a stated number keeps adaptive execution from merging the ranges, tiny rows that stand for much reading, into one task
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges.repartition(tasks, "path", "first")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [column.split()[0] for column in RECORDS.split(", ")]
