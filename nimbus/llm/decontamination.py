@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by their hash between documents and
-benchmark items. A document holds an item when most of the item's windows are
-found and each placeholder value of the item always maps to the same value of
-the document, and back.
+benchmark items. Windows that stand as far apart in the document as in the item
+belong to one occurrence, give or take words put in or left out. A document
+holds an item when most of the item's windows are found and, within an
+occurrence, equal placeholder values of the item are equal values of the document.
 """
 
 from __future__ import annotations
@@ -87,6 +88,62 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None) -> DataFrame
     return map_batches(table.select(key, "text"), step, f"{key} long, window long, place long, slots array<long>")
 
 
+def _agreeing(own: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Which windows give each value of the item the value that it has most often."""
+    rows, columns = np.nonzero(item)
+    pairs, pair, uses = np.unique(np.stack([item[rows, columns], own[rows, columns]], axis=1), axis=0, return_inverse=True, return_counts=True)
+    order = np.lexsort((uses, pairs[:, 0]))
+    usual = np.zeros(len(pairs), bool)
+    usual[order[np.append(pairs[order[1:], 0] != pairs[order[:-1], 0], True)[: len(order)]]] = True
+    agree = np.ones(len(item), bool)
+    agree[rows[~usual[pair.ravel()]]] = False
+    return agree
+
+
+def holds_version(at: np.ndarray, place: np.ndarray, own: np.ndarray, item: np.ndarray, least: float) -> bool:
+    """Whether at least so many places of an item are found with one value for each of its values.
+
+    at and place are where a window stands in the document and in the item, own
+    and item its values there. The whole document is tried first, then the
+    surroundings of each offset, where every place counts by its nearest window.
+    """
+    enough = lambda kept: len(np.unique(place[kept][_agreeing(own[kept], item[kept])])) >= least
+    if enough(np.arange(len(at))):
+        return True
+    order = np.argsort(at - place, kind="stable")
+    at, place, own, item = at[order], place[order], own[order], item[order]
+    offset = at - place
+    reach = (int(place.max()) + WINDOW_WORDS) // 2
+    bases, uses = np.unique(offset, return_counts=True)
+    for base in bases[np.argsort(-uses, kind="stable")]:
+        near = np.arange(*np.searchsorted(offset, [base - reach, base + reach + 1]))
+        if len(near) < least:
+            continue
+        away = np.abs(offset[near] - base)
+        nearest = np.full(int(place.max()) + 1, reach + 1)
+        np.minimum.at(nearest, place[near], away)
+        if enough(near[away == nearest[place[near]]]):
+            return True
+    return False
+
+
+def _with_versions(found: DataFrame, least_share: float) -> DataFrame:
+    """The rows without hits, and those whose hits make up a version of the item."""
+
+    def holds(hits: pa.ListScalar, windows: int) -> bool:
+        if not hits.is_valid:
+            return True
+        numbers = lambda name: hits.values.field(name).to_numpy()
+        values = lambda name: hits.values.field(name).flatten().to_numpy().reshape(-1, WINDOW_WORDS)
+        return holds_version(numbers("at"), numbers("place"), values("slots"), values("item_slots"), least_share * windows)
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kept = [holds(hits, windows) for hits, windows in zip(batch["hits"], batch["windows"].to_pylist(), strict=True)]
+        return batch.select(["doc_id", "item_id", "share", "changed"]).filter(pa.array(kept, pa.bool_()))
+
+    return map_batches(found, step, "doc_id long, item_id long, share double, changed boolean")
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """doc_id, item_id, share and changed for every benchmark item that a document holds.
 
@@ -95,22 +152,17 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     fewer than five words hold nothing and are held by nothing.
     """
     items = _windows(benchmark.where("item_id is not null"), "item_id", None).dropDuplicates(["item_id", "window", "place"])
-    places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("place")).distinct()
+    filled = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct()
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[[row.place for row in places.collect()]] = True
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    items = items.withColumnRenamed("slots", "item_slots").drop("place")
-    found = _windows(documents, "doc_id", wanted).drop("place").join(items, "window")
-    hit = F.struct("window", "item_slots", "slots")
-    found = _windows(documents, "doc_id", wanted).drop("place").join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_set(hit).alias("hits"))
-    distinct = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda one: one["window"]))) / F.col("windows")
-    found = found.join(sizes, "item_id").withColumn("share", distinct(F.col("hits"))).where(F.col("share") >= least_share)
-    found = found.withColumn("changed", distinct(F.filter("hits", lambda one: one["slots"] == one["item_slots"])) < least_share)
-    # of changed items only: pairs of placeholder values, which must map one to one
-    pair = lambda one: F.zip_with(one["item_slots"], one["slots"], lambda item, own: F.struct(item.alias("item"), own.alias("own")))
-    found = found.withColumn("pairs", F.when(F.col("changed"), F.array_distinct(F.flatten(F.transform("hits", pair)))))
-    one_to_one = (F.size(F.array_distinct("pairs.item")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.own")) == F.size("pairs"))
-    return found.where(~F.col("changed") | one_to_one).select("doc_id", "item_id", "share", "changed")
+    wanted[[row.bit for row in filled.collect()]] = True
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    items = items.withColumnRenamed("slots", "item_slots")
+    hit = F.struct("at", "place", "slots", "item_slots")
+    found = _windows(documents, "doc_id", wanted).withColumnRenamed("place", "at").join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(hit).alias("hits"))
+    part = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda one: one["place"]))) / F.col("windows")
+    found = found.join(sizes, "item_id").withColumn("share", part(F.col("hits"))).where(F.col("share") >= least_share)
+    found = found.withColumn("changed", part(F.filter("hits", lambda one: one["slots"] == one["item_slots"])) < least_share)
+    return _with_versions(found.select("doc_id", "item_id", "share", "changed", "windows", F.when(F.col("changed"), F.col("hits")).alias("hits")), least_share)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:

@@ -198,6 +198,23 @@ def test_benchmark_items_also_with_other_numbers(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(df, items).collect()} == {3, 4, 5, 6, 7}
 
 
+def leaks(spark, docs: dict[int, str], items: dict[int, str]) -> set[tuple[int, int, bool]]:
+    tables = [spark.createDataFrame(list(rows.items()), f"{key} long, text string") for key, rows in (("doc_id", docs), ("item_id", items))]
+    return {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_benchmark_items(*tables).collect()}
+
+
+def test_each_version_of_a_benchmark_item_is_judged_alone(spark):
+    phrases = "Tom has 3 red apples in his bag and Ann has 5 red apples in her bag"
+    version = lambda first, second: phrases.replace("3", first).replace("5", second)
+    docs = {
+        1: version("7", "9"),
+        2: f"{version('7', '9')}. {prose(5, 30)}. {version('20', '40')}.",
+        3: version("8", "8"),
+        4: f"{version('7', '9')}. {version('20', '40').replace('and Ann', 'and also Ann')}.",
+    }
+    assert leaks(spark, docs, {1: phrases}) == {(i, 1, True) for i in docs}
+
+
 def test_classifiers_on_held_out_documents(spark):
     # insults and junk made up for this test
     def text(i: int) -> str:
