@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by their hash between documents and
-benchmark items. Windows that stand as far apart in the document as in the item
+benchmark items; windows with few plain words are joined by their exact words,
+and so are items shorter than a window. Windows that stand as far apart in the document as in the item
 belong to one occurrence, give or take words put in or left out. A document
 holds an item when most of the item's windows are found and, within an
 occurrence, equal placeholder values of the item are equal values of the document.
@@ -47,45 +48,72 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(text: bytes, codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows with mostly plain words, template words and slot values."""
-    words = np.array(list(map(codes.__getitem__, text.split())), np.int64)
-    words = words[words >= 0]
-    if len(words) < WINDOW_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), words
-    kind, value = words & 3, (words >> 3).astype(np.uint64)
-    starts = np.append(True, words[:-1] & ENDS_SENTENCE > 0)
-    slot = (kind == SLOT) | ((kind == NAME) & ~starts)
-    template = np.where(slot, kind.astype(np.uint64), value)
-    size = len(words) - WINDOW_WORDS + 1
-    hashes, slots = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-    for i in range(WINDOW_WORDS):
-        hashes = (hashes ^ template[i : i + size]) * np.uint64(0x9E3779B97F4A7C15)
+def _hashes(words: np.ndarray, size: int, start: int = 0) -> np.ndarray:
+    """Hashes of all runs of so many words."""
+    count = max(0, len(words) - size + 1)
+    hashes = np.full(count, start, np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ words[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-        slots += slot[i : i + size]
-    places = np.flatnonzero(slots <= WINDOW_WORDS // 2)
-    return hashes[places], places, np.where(slot, value.astype(np.int64), 0)
+    return hashes
+
 
+def text_windows(text: bytes, codes: WordCodes, wanted: np.ndarray | None = None, lengths: list[int] | None = None) -> tuple[np.ndarray, ...]:
+    """Hashes of windows that pass the filter, their places, their placeholder values, and how many exact words they stand for.
 
-def _windows(table: DataFrame, key: str, wanted: np.ndarray | None) -> DataFrame:
-    """Rows (key, window, place, slots) of all windows that pass the filter."""
+    Windows with mostly plain words are templates and stand for no exact words;
+    the others are hashed word for word. Runs of fewer than five words are
+    hashed in the given lengths, or without lengths only if they are the whole text.
+    """
+    words = np.array(list(map(codes.__getitem__, text.split())), np.int64)
+    words = words[words >= 0]
+    kind, value = words & 3, (words >> 3).astype(np.uint64)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, WINDOW_WORDS), np.int64), np.zeros(0, np.int64))]
+
+    def add(hashes: np.ndarray, places: np.ndarray, values: np.ndarray | None, exact: int) -> None:
+        if wanted is not None:
+            near = wanted[hashes >> np.uint64(64 - FILTER_BITS)]
+            hashes, places = hashes[near], places[near]
+        if exact and exact < WINDOW_WORDS:
+            hashes, first = np.unique(hashes, return_index=True)
+            places = places[first]
+        found.append((hashes, places, np.zeros((len(places), WINDOW_WORDS), np.int64) if values is None else values[places], np.full(len(places), exact)))
+
+    for size in ([len(words)] if 0 < len(words) < WINDOW_WORDS else []) if lengths is None else lengths:
+        hashes = _hashes(value, size, size)
+        add(hashes, np.arange(len(hashes)), None, size)
+    if len(words) >= WINDOW_WORDS:
+        windows = lambda column: np.lib.stride_tricks.sliding_window_view(column, WINDOW_WORDS)
+        starts = np.append(True, words[:-1] & ENDS_SENTENCE > 0)
+        slot = (kind == SLOT) | ((kind == NAME) & ~starts)
+        places = np.flatnonzero(_counts(slot) <= WINDOW_WORDS // 2)
+        add(_hashes(np.where(slot, kind.astype(np.uint64), value), WINDOW_WORDS)[places], places, windows(np.where(slot, value.astype(np.int64), 0)), 0)
+        # names count here wherever they stand, as a copy may begin in the middle of a sentence
+        places = np.flatnonzero(_counts(kind != LITERAL) > WINDOW_WORDS // 2)
+        if len(places):
+            add(_hashes(value, WINDOW_WORDS, WINDOW_WORDS)[places], places, None, WINDOW_WORDS)
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _counts(marks: np.ndarray) -> np.ndarray:
+    """How many marks each window has."""
+    total = np.append(0, np.cumsum(marks))
+    return total[WINDOW_WORDS:] - total[:-WINDOW_WORDS]
+
+
+def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """Rows (key, window, place, slots, exact) of all windows that pass the filter."""
     sent = table.sparkSession.sparkContext.broadcast(wanted)
     codes = WordCodes()
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, found, at, slots = [], [], [], []
-        for row, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-            hashes, places, values = template_windows(text, codes)
-            if sent.value is not None:
-                near = sent.value[hashes >> np.uint64(64 - FILTER_BITS)]
-                hashes, places = hashes[near], places[near]
-            ids += [row] * len(hashes)
-            found.append(hashes.view(np.int64))
-            at.append(places)
-            slots += [values[i : i + WINDOW_WORDS].tolist() for i in places.tolist()]
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found)), pa.array(np.concatenate(at), pa.int64()), pa.array(slots, pa.list_(pa.int64()))], names=[key, "window", "place", "slots"])
+        found = [text_windows(text, codes, sent.value, lengths) for text in utf8(batch.column(1))]
+        hashes, places, slots, exact = map(np.concatenate, zip(*found, strict=True))
+        ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(part[0]) for part in found])))
+        slots = pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1) * WINDOW_WORDS, pa.int32()), pa.array(slots.ravel()))
+        return pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(places), slots, pa.array(exact)], names=[key, "window", "place", "slots", "exact"])
 
-    return map_batches(table.select(key, "text"), step, f"{key} long, window long, place long, slots array<long>")
+    return map_batches(table.select(F.col(key).cast("long"), "text"), step, f"{key} long, window long, place long, slots array<long>, exact long")
 
 
 def _agreeing(own: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -130,15 +158,15 @@ def holds_version(at: np.ndarray, place: np.ndarray, own: np.ndarray, item: np.n
 def _with_versions(found: DataFrame, least_share: float) -> DataFrame:
     """The rows without hits, and those whose hits make up a version of the item."""
 
-    def holds(hits: pa.ListScalar, windows: int) -> bool:
+    def holds(hits: pa.ListScalar, templates: int) -> bool:
         if not hits.is_valid:
             return True
         numbers = lambda name: hits.values.field(name).to_numpy()
         values = lambda name: hits.values.field(name).flatten().to_numpy().reshape(-1, WINDOW_WORDS)
-        return holds_version(numbers("at"), numbers("place"), values("slots"), values("item_slots"), least_share * windows)
+        return holds_version(numbers("at"), numbers("place"), values("slots"), values("item_slots"), least_share * templates)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        kept = [holds(hits, windows) for hits, windows in zip(batch["hits"], batch["windows"].to_pylist(), strict=True)]
+        kept = [holds(hits, templates) for hits, templates in zip(batch["hits"], batch["templates"].to_pylist(), strict=True)]
         return batch.select(["doc_id", "item_id", "share", "changed"]).filter(pa.array(kept, pa.bool_()))
 
     return map_batches(found, step, "doc_id long, item_id long, share double, changed boolean")
@@ -148,21 +176,27 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     """doc_id, item_id, share and changed for every benchmark item that a document holds.
 
     share is the part of the item's windows that the document has; changed
-    tells that so many windows only agree with other numbers, names or units. Null texts and texts of
-    fewer than five words hold nothing and are held by nothing.
+    tells that so many windows only agree with other numbers, names or units.
+    Windows that are mostly numbers, names and units, and items of fewer than
+    five words, only count word for word. Texts without words hold nothing and
+    are held by nothing.
     """
-    items = _windows(benchmark.where("item_id is not null"), "item_id", None).dropDuplicates(["item_id", "window", "place"])
-    filled = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct()
+    items = _windows(benchmark.where("item_id is not null"), "item_id").dropDuplicates(["item_id", "window", "place"])
+    filled = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit"), "exact").distinct().collect()
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[[row.bit for row in filled.collect()]] = True
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    wanted[[row.bit for row in filled]] = True
+    lengths = sorted({row.exact for row in filled if 0 < row.exact < WINDOW_WORDS})
+    template = F.when(F.col("exact") == 0, F.col("place"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"), F.countDistinct(template).alias("templates"))
     items = items.withColumnRenamed("slots", "item_slots")
-    hit = F.struct("at", "place", "slots", "item_slots")
-    found = _windows(documents, "doc_id", wanted).withColumnRenamed("place", "at").join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(hit).alias("hits"))
-    part = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda one: one["place"]))) / F.col("windows")
-    found = found.join(sizes, "item_id").withColumn("share", part(F.col("hits"))).where(F.col("share") >= least_share)
-    found = found.withColumn("changed", part(F.filter("hits", lambda one: one["slots"] == one["item_slots"])) < least_share)
-    return _with_versions(found.select("doc_id", "item_id", "share", "changed", "windows", F.when(F.col("changed"), F.col("hits")).alias("hits")), least_share)
+    hit = F.struct("at", "place", "slots", "item_slots", "exact")
+    found = _windows(documents, "doc_id", wanted, lengths).withColumnRenamed("place", "at").drop("exact").join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(hit).alias("hits"))
+    places = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda one: one["place"])))
+    templates = F.filter("hits", lambda one: one["exact"] == 0)
+    copied = places(F.filter("hits", lambda one: one["slots"] == one["item_slots"])) / F.col("windows")
+    found = found.join(sizes, "item_id").withColumn("copied", copied).withColumn("share", F.greatest("copied", places(templates) / F.greatest("templates", F.lit(1))))
+    found = found.where(F.col("share") >= least_share).withColumn("changed", F.col("copied") < least_share)
+    return _with_versions(found.select("doc_id", "item_id", "share", "changed", "templates", F.when(F.col("changed"), templates).alias("hits")), least_share)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:

@@ -215,6 +215,13 @@ def test_each_version_of_a_benchmark_item_is_judged_alone(spark):
     assert leaks(spark, docs, {1: phrases}) == {(i, 1, True) for i in docs}
 
 
+def test_benchmark_items_of_numbers_and_short_ones_are_found_word_for_word(spark):
+    items = {1: "Convert 5 km to 3000 m", 2: "2 + 2 = 4", 3: "Define entropy briefly", 4: "Anna Maria Lopez met Juan Carlos Perez", 5: "?!"}
+    docs = {i: f"{prose(i, 30)} {text} {prose(i + 50, 30)}" for i, text in items.items()}
+    docs |= {11: "Convert 6 km to 7000 m", 12: "2 + 3 = 5", 13: "Define entropy at length", 14: "Define entropy briefly"}
+    assert leaks(spark, docs, items) == {(i, i, False) for i in range(1, 5)} | {(14, 3, False)}
+
+
 def test_classifiers_on_held_out_documents(spark):
     # insults and junk made up for this test
     def text(i: int) -> str:
