@@ -61,8 +61,9 @@ def _hashes(words: np.ndarray, size: int, start: int = 0) -> np.ndarray:
 def text_windows(text: bytes, codes: WordCodes, wanted: np.ndarray | None = None, lengths: list[int] | None = None) -> tuple[np.ndarray, ...]:
     """Hashes of windows that pass the filter, their places, their placeholder values, and how many exact words they stand for.
 
-    Windows with mostly plain words are templates and stand for no exact words;
-    the others are hashed word for word. Runs of fewer than five words are
+    Windows with mostly plain words are templates and stand for no exact words.
+    Those with a capitalised start of a sentence come in two forms, with that
+    word as it is and as the placeholder of a name. The others are hashed word for word. Runs of fewer than five words are
     hashed in the given lengths, or without lengths only if they are the whole text.
     """
     words = np.array(list(map(codes.__getitem__, text.split())), np.int64)
@@ -85,9 +86,15 @@ def text_windows(text: bytes, codes: WordCodes, wanted: np.ndarray | None = None
     if len(words) >= WINDOW_WORDS:
         windows = lambda column: np.lib.stride_tricks.sliding_window_view(column, WINDOW_WORDS)
         starts = np.append(True, words[:-1] & ENDS_SENTENCE > 0)
-        slot = (kind == SLOT) | ((kind == NAME) & ~starts)
-        places = np.flatnonzero(_counts(slot) <= WINDOW_WORDS // 2)
-        add(_hashes(np.where(slot, kind.astype(np.uint64), value), WINDOW_WORDS)[places], places, windows(np.where(slot, value.astype(np.int64), 0)), 0)
+        known = np.zeros(0, np.uint64)
+        # a capitalised word that begins a sentence may be a plain word or a name
+        for slot in ((kind == SLOT) | ((kind == NAME) & ~starts), kind != LITERAL):
+            hashes = _hashes(np.where(slot, kind.astype(np.uint64), value), WINDOW_WORDS)
+            fits = _counts(slot) <= WINDOW_WORDS // 2
+            if len(known):
+                fits &= hashes != known
+            places, known = np.flatnonzero(fits), hashes
+            add(hashes[places], places, windows(np.where(slot, value.astype(np.int64), 0)), 0)
         # names count here wherever they stand, as a copy may begin in the middle of a sentence
         places = np.flatnonzero(_counts(kind != LITERAL) > WINDOW_WORDS // 2)
         if len(places):

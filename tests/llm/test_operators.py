@@ -222,6 +222,13 @@ def test_benchmark_items_of_numbers_and_short_ones_are_found_word_for_word(spark
     assert leaks(spark, docs, items) == {(i, i, False) for i in range(1, 5)} | {(14, 3, False)}
 
 
+def test_names_at_sentence_starts_may_change(spark):
+    item = "Peter picks nine ripe plums from the old tree near home. Laura then eats four of them before supper is served"
+    changed = item.replace("Peter", "Oscar").replace("Laura", "Irene")
+    docs = {1: f"{prose(1, 30)}. {changed}. {prose(2, 30)}", 2: f"{prose(3, 30)} {changed}", 3: item, 4: item.replace("plums", "pears").replace("eats", "sells")}
+    assert leaks(spark, docs, {1: item}) == {(1, 1, True), (2, 1, True), (3, 1, False)}
+
+
 def test_classifiers_on_held_out_documents(spark):
     # insults and junk made up for this test
     def text(i: int) -> str:
