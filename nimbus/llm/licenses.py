@@ -1,6 +1,7 @@
 """License text in documents, found with a suffix automaton of license wording.
 
-The automaton holds every run of words of all templates. Reading a document
+The automaton holds every run of words of all templates: characteristic lines
+and full license texts. Reading a document
 word by word gives, at each place, the longest run ending there that some
 template has. Long runs are chained into spans of covered template text, and
 whole phrases are recognised wherever they end.
@@ -8,7 +9,8 @@ whole phrases are recognised wherever they end.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,13 @@ TEMPLATES = {
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Shortest run of template words that counts, words between runs of one span, and the share of a template that gives its label.
 SHORTEST_RUN, WIDEST_GAP, COVERED_SHARE = 3, 3, 0.8
+#: Shortest run that counts for a full text, whose shorter runs are ordinary English, and the fewest words of a part of a template.
+TEXT_RUN, LEAST_PART = 5, 12
+
+
+def common_texts() -> dict[str, str]:
+    """Full texts of common licenses by label; of the AGPL, what sets it apart from the GPL."""
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in sorted(files("nimbus.llm").joinpath("license_texts").iterdir(), key=lambda path: path.name)}
 
 
 class SuffixAutomaton:
@@ -87,19 +96,40 @@ class SuffixAutomaton:
 class LicenseScanner:
     """Matching statistics of texts against all templates and phrases."""
 
-    def __init__(self):
-        wording = {**{text: (label, True) for text, label in PHRASES.items()}, **{text: (label, False) for label, text in TEMPLATES.items() if text not in PHRASES}}
+    def __init__(self, texts: dict[str, str]):
         self.words: dict[bytes, int] = {}
-        sequences = [[self.words.setdefault(word.encode(), len(self.words) + 1) for word in text.split()] for text in wording]
-        self.automaton = SuffixAutomaton(sequences)
+        number = lambda text: [self.words.setdefault(word, len(self.words) + 1) for word in text.encode().translate(WORD_BYTES).split()]
+        phrases = [(label, number(text)) for text, label in PHRASES.items()]
+        lines = [(label, number(text), SHORTEST_RUN) for label, text in TEMPLATES.items() if text not in PHRASES]
+        templates = lines + [(label, number(text), TEXT_RUN) for label, text in texts.items()]
+        self.automaton = SuffixAutomaton([sequence for _, sequence in phrases] + [sequence for _, sequence, _ in templates])
         self.phrases: dict[int, list[tuple[int, str]]] = {}
-        self.templates = [(label, {tuple(seq[i : i + SHORTEST_RUN]): i for i in range(len(seq) - SHORTEST_RUN + 1)}, len(seq)) for seq, (label, base) in zip(sequences, wording.values(), strict=True) if not base]
-        for sequence, (label, base) in zip(sequences, wording.values(), strict=True):
-            if base:
-                state = 0
-                for word in sequence:
-                    state = self.automaton.next[state][word]
-                self.phrases.setdefault(state, []).append((len(sequence), label))
+        for label, sequence in phrases:
+            state = 0
+            for word in sequence:
+                state = self.automaton.next[state][word]
+            self.phrases.setdefault(state, []).append((len(sequence), label))
+        self.last_words = {sequence[-1] for _, sequence in phrases}
+        self.templates = [(label, len(sequence)) for label, sequence, _ in templates]
+        self.pieces: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        self.sizes = set()
+        for template, (_, sequence, size) in enumerate(templates):
+            size = max(SHORTEST_RUN, min(size, len(sequence)))
+            self.sizes.add(size)
+            for i in range(len(sequence) - size + 1):
+                self.pieces.setdefault(tuple(sequence[i : i + size]), []).append((template, i))
+
+    def _covered(self, part: list[int | None]) -> dict[int, tuple[set[int], int, int]]:
+        """By template: its words that a part of a text has, and where they begin and end there."""
+        found: dict[int, tuple[set[int], int, int]] = {}
+        for i in range(len(part)):
+            for size in self.sizes:
+                piece = tuple(part[i : i + size])
+                for template, place in self.pieces.get(piece, ()) if len(piece) == size else ():
+                    words, start, end = found.get(template, (set(), i, 0))
+                    words.update(range(place, place + size))
+                    found[template] = words, start, max(end, i + size - 1)
+        return found
 
     def _ending(self, state: int, length: int) -> list[tuple[int, str]]:
         """Phrases that end where the automaton is."""
@@ -119,7 +149,8 @@ class LicenseScanner:
             if at and not ids[at - 1]:
                 state = length = 0
             state, length = self.automaton.step(state, length, ids[at])
-            places += [(at - size + 1, label) for size, label in self._ending(state, length)]
+            if ids[at] in self.last_words:
+                places += [(at - size + 1, label) for size, label in self._ending(state, length)]
             if length >= SHORTEST_RUN:
                 start = at - length + 1
                 if runs and start <= runs[-1][1] + 1 + WIDEST_GAP:
@@ -127,23 +158,27 @@ class LicenseScanner:
                 else:
                     runs.append([start, at])
         labels, best = {label for _, label in places}, 1.0 if places else 0.0
-        spans = []
+        spans, together = [], {}
         for start, end in runs:
-            part = ids[start : end + 1]
-            for label, pieces, size in self.templates:
-                covered = {pieces[piece] + k for i in range(len(part) - SHORTEST_RUN + 1) if (piece := tuple(part[i : i + SHORTEST_RUN])) in pieces for k in range(SHORTEST_RUN)}
+            for template, (covered, first, last) in sorted(self._covered(ids[start : end + 1]).items()):
+                label, size = self.templates[template]
                 share = len(covered) / size
                 best = max(best, share)
-                if share >= COVERED_SHARE:
-                    labels.add(label)
-                    spans.append({"label": label, "first_word": start, "last_word": end, "covered": share})
+                if share >= COVERED_SHARE or len(covered) >= LEAST_PART:
+                    together.setdefault(template, set()).update(covered)
+                    spans.append({"label": label, "first_word": start + first, "last_word": start + last, "covered": share})
+        for template, covered in together.items():
+            label, size = self.templates[template]
+            best = max(best, len(covered) / size)
+            if len(covered) / size >= COVERED_SHARE:
+                labels.add(label)
         starts = [start for start, _ in places]
         return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})), ",".join(sorted(labels)), min(1.0, best), spans
 
 
-@cache
-def _scanner() -> LicenseScanner:
-    return LicenseScanner()
+@lru_cache(maxsize=2)
+def _scanner(texts: tuple[tuple[str, str], ...]) -> LicenseScanner:
+    return LicenseScanner(dict(texts))
 
 
 RESULT = pa.schema([
@@ -153,17 +188,21 @@ RESULT = pa.schema([
 ])
 
 
-def scan_licenses(documents: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
     """One row per document: its words, phrase places, labels, score and template spans.
 
     n_base, first_word, last_word and base_labels come from whole phrases;
-    labels adds templates of which most words are covered. The score is the
-    largest covered share of a template. Null and empty texts have no words,
+    labels adds templates of which most words are covered; spans also has parts
+    of 12 words or more. texts are full license texts by label, by default those
+    of common licenses. The score is the largest covered share of a template. Null and empty texts have no words,
     null positions, empty labels and score 0.
     """
 
+    sent = documents.sparkSession.sparkContext.broadcast(tuple((common_texts() if texts is None else texts).items()))
+
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = zip(*(_scanner().scan(text) for text in utf8(batch.column(1))), strict=True)
+        scanner = _scanner(sent.value)
+        found = zip(*(scanner.scan(text) for text in utf8(batch.column(1))), strict=True)
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(values, field.type) for values, field in zip(found, list(RESULT)[1:], strict=True))], schema=RESULT)
 
     return map_batches(documents.select("doc_id", "text"), step, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label:string,first_word:long,last_word:long,covered:double>>")

@@ -60,6 +60,20 @@ def test_phrases_are_found_everywhere(documents, texts):
     assert "cc-by-nc" in found[60].labels
 
 
+def test_license_texts_are_found_whole_and_in_part(spark):
+    known = licenses.common_texts()
+    texts = {i: f"{prose(i, 40)}\nCopyright 2020 The Authors\n{text}\n{prose(i + 50, 40)}" for i, text in enumerate(known.values())}
+    texts |= {50: " ".join(known["mit"].split()[:60]), 51: "You may bake this bread on Sundays only and must share it with all neighbours", 52: prose(1, 3000)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = answers(licenses.scan_licenses(documents))
+    for i, label in enumerate(known):
+        assert label in found[i].labels.split(",") and found[i].score == 1
+    assert "mit" not in found[50].labels.split(",") and any(span.label == "mit" and 0.3 < span.covered < 0.5 for span in found[50].spans)
+    assert found[51].labels == found[52].labels == "" and not found[51].spans and not found[52].spans
+    own = answers(licenses.scan_licenses(documents, {"bread": texts[51], "short": "all neighbours of Ann", "none": ""}))
+    assert own[51].labels == "bread" and [(s.first_word, s.last_word, s.covered) for s in own[51].spans] == [(0, 14, 1.0)]
+
+
 def test_repeated_runs_are_removed_exactly(documents, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}
