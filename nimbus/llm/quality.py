@@ -22,16 +22,27 @@ BYTE_CLASS = np.full(256, 5, np.uint8)
 BYTE_CLASS[97:123], BYTE_CLASS[65:91], BYTE_CLASS[48:58], BYTE_CLASS[128:] = 0, 1, 2, 6
 BYTE_CLASS[[9, 10, 11, 12, 13, 32]] = 3
 BYTE_CLASS[list(b".,;:?'\"()-")] = 4
+#: Most bytes of the pieces in which distinct words are counted.
+PIECE_BYTES = 2000
+
+
+def distinct_shares(text: bytes) -> list[float]:
+    """The share of distinct words in each of the equal pieces that make up a text."""
+    count = max(1, -(-len(text) // PIECE_BYTES))
+    size = max(1, -(-len(text) // count))
+    pieces = [text[i * size : (i + 1) * size].split() for i in range(count)]
+    return [len(set(words)) / max(1, len(words)) for words in pieces]
 
 
 def statistics(text: bytes) -> list[float]:
-    """Shares of byte classes, length, word length, repeated and distinct words."""
+    """Shares of byte classes, length, word length, repeated and distinct words; the last two over the pieces of a text."""
     size = max(1, len(text))
     shares = np.bincount(BYTE_CLASS[np.frombuffer(text, np.uint8)], minlength=7) / size
     words = text.split()
     count = max(1, len(words))
     again = sum(map(bytes.__eq__, words, words[1:]))
-    return [*shares, np.log1p(len(text)), size / count, again / count, len(set(words)) / count**0.8, len(set(text[-2000:].split())) / max(1, len(text[-2000:].split()))]
+    distinct = distinct_shares(text)
+    return [*shares, np.log1p(len(text)), size / count, again / count, len(set(words)) / count**0.8, sum(distinct) / len(distinct), min(distinct)]
 
 
 @dataclass(frozen=True)

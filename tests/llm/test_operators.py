@@ -258,6 +258,15 @@ def test_classifiers_on_held_out_documents(spark):
         assert len(held) > 200 and np.mean([r.predicted == target(r.doc_id) for r in held]) > 0.98
 
 
+def test_junk_anywhere_in_a_long_text_shows_in_its_statistics():
+    # junk made up for this test
+    clean, junk = " ".join(f"word{i}" for i in range(3000)).encode(), b"click here now " * 300
+    lowest = lambda text: quality.statistics(text)[-1]
+    assert lowest(clean) > 0.95 and lowest(b"") == 0
+    for place in (0, len(clean) // 2, len(clean)):
+        assert lowest(clean[:place] + b" " + junk + clean[place:]) < 0.1
+
+
 def test_repeated_use_of_a_word_marks_toxic_texts(spark):
     # Made up: clean texts use the word once, toxic ones again and again.
     texts = [(i, prose(i, 40) + " grumbling" * (4 if i % 4 == 0 else i % 2)) for i in range(600)]
