@@ -39,6 +39,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scatter unsigned 64-bit values so that all of their bits depend on each other."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each part begins when parts of these lengths stand one after another."""
     return np.cumsum(lengths) - lengths

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import bpe, decontamination, licenses, neighbours, pseudonyms, quality, repeats, simhash, toxicity, warc
+from nimbus.llm import bpe, decontamination, licenses, neighbours, ngrams, pseudonyms, quality, repeats, simhash, toxicity, warc
 from nimbus.sources.workspace import new_workdir
 
 
@@ -67,3 +67,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, also with changed numbers or names?"""
     return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each text, by a language model of six documents in seven?"""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = ngrams.fit_language_model(documents.where(~held_out))
+    scores = ngrams.language_model_scores(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -20,22 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nimbus.llm.batches import map_batches, starts_of, utf8
+from nimbus.llm.batches import map_batches, mix, starts_of, utf8
 
 #: Length of the words compared at the first scale; 3 * FIRST_SCALE - 2 is the largest period found by shifting.
 FIRST_SCALE = 8
 #: Stands for "no place can be chosen here".
 NEVER = np.uint64(2**64 - 1)
-ODD = np.uint64(0x9E3779B97F4A7C15)
 
 Run = tuple[int, int, int]
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = values * ODD
-    return values ^ (values >> np.uint64(29))
-
-
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest of the width values that begin at each place."""
     size = -(-len(values) // width) * width
@@ -140,7 +134,7 @@ def _find(words: np.ndarray, sizes: np.ndarray) -> list[Run]:
 
     for run in _small_periods(words, 3 * FIRST_SCALE - 2):
         add(run)
-    scale, prints = 1, _mix(words.astype(np.uint64) + np.uint64(1))
+    scale, prints = 1, mix(words.astype(np.uint64) + np.uint64(1))
     ends = np.cumsum(sizes)
     while True:
         long = int(np.searchsorted(-sizes, -(6 * scale - 2), side="right"))
@@ -148,7 +142,7 @@ def _find(words: np.ndarray, sizes: np.ndarray) -> list[Run]:
             return [(start, end, period) for (start, end), period in runs.items()]
         words, prints = words[: ends[long - 1]], prints[: ends[long - 1]]
         double = np.zeros_like(prints)
-        double[:-scale] = _mix(prints[:-scale] + _mix(prints[scale:] ^ ODD))
+        double[:-scale] = mix(prints[:-scale] + mix(~prints[scale:]))
         if scale >= FIRST_SCALE:
             places = _chosen_places(prints, runs, scale)
             for place, period in list(_touching_runs(words, runs, scale)):
