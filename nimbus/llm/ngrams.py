@@ -10,29 +10,28 @@ of single words.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.llm.batches import group_starts, map_batches, mix, starts_of, utf8
-from nimbus.sources.workspace import new_workdir, shared_dir
+from nimbus.llm.batches import group_starts, map_batches, mix, starts_of
+from nimbus.sources.workspace import new_workdir
 
 #: Closes every text and stands before its first word; no word holds a line break.
-END = b"\n"
+END = "\n"
 #: The smallest count of each level from 1 on.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100)))
 #: The mean of the counts that share a level; level 0 is for what was never seen.
 COUNTS = np.concatenate([[0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2])
-BITS_PER_ENTRY, PROBES = 12, 4
-#: Words and pairs of the corpus for each page of the filter.
-PAGE_GRAMS = 2**20
+BITS_PER_ENTRY, PROBES = 10, 4
+#: Bytes of text for each page of the filter; they have fewer words than half as many.
+PAGE_TEXT = 2**21
 #: Words with this share of all tokens are counted exactly in every task; there are at most 2**20 of them.
 FREQUENT = 2.0**-20
 #: Weight of the pair's share against that of the word alone.
@@ -51,19 +50,30 @@ class LanguageModel:
 
 
 class Tokens:
-    """The tokens of some texts in a row: words in lower case, and END after each text."""
+    """The tokens of some texts in a row: words in lower case, and END after each text.
 
-    def __init__(self, texts: list[bytes]) -> None:
-        number: dict[bytes, int] = defaultdict(lambda: len(number))
-        words = [[*text.lower().split(), END] for text in texts]
-        self.sizes = np.array([len(part) for part in words], np.int64)
-        self.number = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, int(self.sizes.sum()))
-        self.hashes = np.array([xxhash.xxh64_intdigest(word) for word in number], np.uint64)
+    Hashes of words are even, those of pairs odd. number tells the distinct words apart, hashes has the hash of each of these,
+    sizes the tokens of each text.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        found = parts.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False)
+        number = found.indices.to_numpy()
+        real = (words != "")[number]
+        text = np.repeat(np.arange(len(texts)), parts.value_lengths().to_numpy())
+        self.sizes = np.bincount(text[real], minlength=len(texts)) + 1
+        self.number = np.full(int(self.sizes.sum()), len(words))
+        is_word = np.ones(len(self.number), bool)
+        is_word[np.cumsum(self.sizes) - 1] = False
+        self.number[is_word] = number[real]
+        self.hashes = hash_array(np.append(words, END), categorize=False) & ~np.uint64(1)
 
     def pairs(self) -> np.ndarray:
         """A hash of every token and the one before it; END stands before the first."""
         own = self.hashes[self.number]
-        return mix(own + mix(np.roll(own, 1)))
+        return mix(own + mix(np.roll(own, 1))) | np.uint64(1)
 
 
 def _page_of(grams: np.ndarray, n_pages: int) -> np.ndarray:
@@ -79,7 +89,7 @@ def _place(grams: np.ndarray, levels: np.ndarray | int, probe: int, sizes: np.nd
 
 @dataclass(frozen=True)
 class FilterPart:
-    """Consecutive pages of the filter: where each begins and how many bits it has."""
+    """Some of the filter's pages, numbered from first on: where each begins and how many bits it has."""
 
     first: int
     n_pages: int
@@ -105,40 +115,41 @@ class FilterPart:
 
 
 def _build_page(page: pa.Table) -> pa.Table:
-    """Merge the counts of one page and set the bits of every gram up to its level."""
+    """Merge the counts of one page, set the bits of every gram up to its level, and list the counts of words."""
     joined = [np.frombuffer(b"".join(page.column(name).to_pylist()), kind) for name, kind in (("grams", np.uint64), ("counts", np.uint32))]
     grams, at = np.unique(joined[0], return_inverse=True)
-    levels = np.searchsorted(LEVELS, np.bincount(at, joined[1]), side="right")
+    counts = np.bincount(at, joined[1]).astype(np.int64)
+    levels = np.searchsorted(LEVELS, counts, side="right")
     bits = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8, bool)
     for level in range(1, int(levels.max()) + 1):
         for probe in range(PROBES):
             bits[_place(grams[levels >= level], level, probe, len(bits))] = True
-    return pa.table({"page": page.column("page")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+    word = grams % np.uint64(2) == 0
+    words = pa.StructArray.from_arrays([pa.array(grams[word].view(np.int64)), pa.array(counts[word])], names=["word", "n"])
+    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pa.table({"page": page.column("page")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()), "words": words})
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Count the words and word pairs of all texts; null texts count as empty."""
-    shared_dir(documents.sparkSession)
-    texts = documents.select("text")
-
-    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = Tokens(utf8(batch.column(0)))
-        return pa.RecordBatch.from_arrays([pa.array(tokens.hashes.view(np.int64)), pa.array(np.bincount(tokens.number))], names=["word", "n"])
-
-    words = map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    n_pages = 1 + 2 * (totals.tokens or 0) // PAGE_GRAMS
+    spark = documents.sparkSession
+    n_pages = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PAGE_TEXT
 
-    def count_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = Tokens(utf8(batch.column(0)))
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = Tokens(batch.column(0))
         grams, counts = np.unique(np.concatenate([tokens.hashes[tokens.number], tokens.pairs()]), return_counts=True)
         pages = _page_of(grams, n_pages)
         starts = group_starts([pages])
         parts = [pa.array([part.tobytes() for part in np.split(values, starts[1:])], pa.binary()) for values in (grams, counts.astype(np.uint32))]
         return pa.RecordBatch.from_arrays([pa.array(pages[starts]), *parts], names=["page", "grams", "counts"])
 
-    pages = map_batches(texts, count_grams, "page long, grams binary, counts binary").groupBy("page").applyInArrow(_build_page, "page long, bits binary")
-    return LanguageModel(words, totals.tokens or 0, totals.words, pages.checkpoint(), n_pages)
+    counted = map_batches(documents.select("text"), count, "page long, grams binary, counts binary").groupBy("page")
+    written = new_workdir(spark, "language-model")
+    counted.applyInArrow(_build_page, "page long, bits binary, words array<struct<word: long, n: long>>").write.parquet(written)
+    pages = spark.read.parquet(written)
+    words = pages.select(F.inline("words"))
+    totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
+    return LanguageModel(words, totals.tokens or 0, totals.words, pages.select("page", "bits"), n_pages)
 
 
 def _filter_parts(model: LanguageModel, part_bytes: int) -> Iterator[tuple[FilterPart, bool]]:
@@ -147,10 +158,11 @@ def _filter_parts(model: LanguageModel, part_bytes: int) -> Iterator[tuple[Filte
     count = min(model.n_pages, max(1, -(-total // part_bytes)))
     for part in range(count):
         first, end = (-(-i * model.n_pages // count) for i in (part, part + 1))
-        rows = {row.page: row.bits for row in model.pages.where(F.col("page").between(first, end - 1)).collect()}
-        found = [rows.pop(page, b"") for page in range(first, end)]
-        sizes = np.array([8 * len(bits) for bits in found], np.int64)
-        yield FilterPart(first, model.n_pages, starts_of(sizes), sizes, np.frombuffer(b"".join(found), np.uint8)), part == count - 1
+        starts, sizes, bits = np.zeros(end - first, np.int64), np.zeros(end - first, np.int64), bytearray()
+        for row in model.pages.where(F.col("page").between(first, end - 1)).toLocalIterator():
+            starts[row.page - first], sizes[row.page - first] = 8 * len(bits), 8 * len(row.bits)
+            bits += row.bits
+        yield FilterPart(first, model.n_pages, starts, sizes, np.frombuffer(bits, np.uint8)), part == count - 1
 
 
 def _rare_words(tokens: Tokens, rare: np.ndarray) -> pa.Array:
@@ -203,7 +215,7 @@ def language_model_scores(documents: DataFrame, model: LanguageModel, part_bytes
         held = spark.sparkContext.broadcast(part)
 
         def step(batch: pa.RecordBatch, held=held, last=last) -> pa.RecordBatch:
-            tokens = Tokens(utf8(batch.column(1)))
+            tokens = Tokens(batch.column(1))
             levels = np.stack([held.value.levels(tokens.hashes)[tokens.number], held.value.levels(tokens.pairs())], axis=1)
             if batch.column(2).null_count == 0:
                 levels = levels + np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, 2)

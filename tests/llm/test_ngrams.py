@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nimbus.llm import ngrams
@@ -53,7 +54,7 @@ def test_counts_are_exact_and_pairs_help(spark, texts):
 
 def test_rare_words_and_small_parts_give_the_same_scores(spark, texts, monkeypatch):
     df = spark.createDataFrame([(i, text, 1) for i, text in texts.items() if i != 404], SCHEMA)
-    monkeypatch.setattr(ngrams, "PAGE_GRAMS", 5000)
+    monkeypatch.setattr(ngrams, "PAGE_TEXT", 20_000)
     model = ngrams.fit_language_model(df)
     assert model.n_pages > 5
     scores = lambda size: {row.doc_id: (row.n_known, round(row.base_score, 6), round(row.score, 6)) for row in ngrams.language_model_scores(df, model, size).collect()}
@@ -68,11 +69,11 @@ def test_the_filter_gives_levels_back(spark):
     times = {f"w{i}": n for i, n in enumerate([1, 2, 3, 4, 7, 30, 500])}
     df = spark.createDataFrame([(i, f"{word} " * n, 1) for i, (word, n) in enumerate(times.items())], SCHEMA)
     part, last = next(ngrams._filter_parts(ngrams.fit_language_model(df), 2**28))
-    tokens = ngrams.Tokens([word.encode() for word in times])
+    tokens = ngrams.Tokens(pa.array(list(times)))
     counts = ngrams.COUNTS[part.levels(tokens.hashes[tokens.number[::2]])]
     assert last and np.allclose(counts, list(times.values()), rtol=0.25) and counts[:3].tolist() == [1, 2, 3]
     strangers = np.random.default_rng(1).integers(0, 2**63, 5000, np.uint64)
-    assert (part.levels(strangers) > 0).mean() < 0.03
+    assert (part.levels(strangers) > 0).mean() < 0.04
 
 
 def test_nothing_to_learn_from(spark):
