@@ -1,76 +1,85 @@
 """From API documents to typed raw rows.
 
-Each landed line is parsed once, as a VARIANT. A line is usable when it is
-one complete JSON object whose ``name`` is a string; anything else goes to
-quarantine with a reason. Fields are read by path with a declared type: a
-missing key, a JSON null, a null object or an empty ``weather`` array gives
-NULL, never an error. Pressure and humidity are rounded half away from zero.
+Each landed line is parsed once, with a declared schema. A line is usable when
+it is one complete JSON object whose ``name`` is a string; anything else goes to
+quarantine with a reason. A missing key, a JSON null, a null object, a value of
+another type or an empty ``weather`` array gives NULL, never an error; of a
+repeated key the last value counts. Pressure and humidity are rounded half away
+from zero.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nimbus.functions.timeutil import epoch_to_utc
-from nimbus.schema import PAYLOAD_KEYS, RAW_COLUMNS, TYPED_COLUMNS
+from nimbus.schema import PAYLOAD_KEYS, PAYLOAD_SCHEMA, RAW_COLUMNS, TYPED_COLUMNS
 
 UNPARSEABLE = "unparseable"
 MISSING_NAME = "missing_name"
+_FRAME = T.StructType([T.StructField("documents", T.ArrayType(PAYLOAD_SCHEMA)), T.StructField("ended", T.IntegerType())])
 
 
 def parse_document(body: str | Column) -> Column:
-    """The body as a VARIANT, NULL when it is not one complete JSON document.
+    """The fields of a body (see ``PAYLOAD_SCHEMA``), NULL when it is not one complete JSON object.
 
-    The JSON parser stops at the end of the first document, so the body is also
-    read as part of a larger one, which text after its end breaks.
+    The parser stops at the end of the first value. So the body is read as an
+    element of an array and as a member of an object, with another member after
+    them: text that goes on after a value breaks one of the two.
     """
     b = F.col(body) if isinstance(body, str) else body
-    whole = F.from_json(F.concat(F.lit('{"body":'), b, F.lit(',"ended":1}')), "ended int")
-    return F.when(whole["ended"] == 1, F.try_parse_json(b))
+    framed = F.concat(F.lit('{"documents":['), b, F.lit('],"again":{"document":'), b, F.lit('},"ended":1}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(framed, _FRAME, strict)
+    return F.when(parsed["ended"] == 1, F.get(parsed["documents"], 0))
 
 
-def _get(doc: Column, path: str, type_: str) -> Column:
-    return F.try_variant_get(doc, path, type_)
-
-
-def top_level_keys(doc: Column) -> Column:
-    """Keys of a JSON object document; NULL when the document is not an object."""
-    return F.map_keys(_get(doc, "$", "map<string,variant>"))
+def top_level_keys(body: str) -> Column:
+    """Distinct keys of a JSON object; NULL when the body is not one complete object."""
+    return F.when(parse_document(body).isNotNull(), F.array_distinct(F.json_object_keys(body)))
 
 
 def rejection_reason(doc: Column) -> Column:
     """NULL for a usable document, else why it cannot become a raw row."""
-    is_object = _get(doc, "$", "map<string,variant>").isNotNull()
-    name_type = F.schema_of_variant(_get(doc, "$.name", "variant"))
-    return F.when(~is_object, F.lit(UNPARSEABLE)).when(
-        F.coalesce(name_type != F.lit("STRING"), F.lit(True)), F.lit(MISSING_NAME)
-    )
+    named = F.schema_of_variant(doc["name"]) == F.lit("STRING")
+    return F.when(doc.isNull(), F.lit(UNPARSEABLE)).when(F.coalesce(~named, F.lit(True)), F.lit(MISSING_NAME))
+
 
+def _number(value: Column) -> Column:
+    """A measure with six places; NULL when it has too many digits."""
+    return value.try_cast("decimal(18,6)")
 
-def _rounded_int(doc: Column, path: str) -> Column:
+
+def _rounded_int(value: Column) -> Column:
     """A number rounded half away from zero; NULL when it does not fit an int."""
-    return F.round(_get(doc, path, "decimal(38,6)"), 0).try_cast("int")
+    return F.round(value.try_cast("decimal(38,6)"), 0).try_cast("int")
+
+
+def _time(value: Column) -> Column:
+    return epoch_to_utc(value.try_cast("decimal(38,6)"))
 
 
 def extracted_fields(doc: Column) -> dict[str, Column]:
     """The 15 observation fields of a document, by raw column name."""
+    first = F.get(doc["weather"], 0)
     return {
-        "city_name": _get(doc, "$.name", "string"),
-        "country_code": _get(doc, "$.sys.country", "string"),
-        "api_timestamp": epoch_to_utc(_get(doc, "$.dt", "decimal(38,6)")),
-        "temperature_c": _get(doc, "$.main.temp", "decimal(18,6)"),
-        "feels_like_c": _get(doc, "$.main.feels_like", "decimal(18,6)"),
-        "temp_min_c": _get(doc, "$.main.temp_min", "decimal(18,6)"),
-        "temp_max_c": _get(doc, "$.main.temp_max", "decimal(18,6)"),
-        "pressure_hpa": _rounded_int(doc, "$.main.pressure"),
-        "humidity_pct": _rounded_int(doc, "$.main.humidity"),
-        "wind_speed_ms": _get(doc, "$.wind.speed", "decimal(18,6)"),
-        "weather_main": _get(doc, "$.weather[0].main", "string"),
-        "weather_description": _get(doc, "$.weather[0].description", "string"),
-        "clouds_pct": _rounded_int(doc, "$.clouds.all"),
-        "sunrise_ts": epoch_to_utc(_get(doc, "$.sys.sunrise", "decimal(38,6)")),
-        "sunset_ts": epoch_to_utc(_get(doc, "$.sys.sunset", "decimal(38,6)")),
+        "city_name": F.try_variant_get(doc["name"], "$", "string"),
+        "country_code": doc["sys"]["country"],
+        "api_timestamp": _time(doc["dt"]),
+        "temperature_c": _number(doc["main"]["temp"]),
+        "feels_like_c": _number(doc["main"]["feels_like"]),
+        "temp_min_c": _number(doc["main"]["temp_min"]),
+        "temp_max_c": _number(doc["main"]["temp_max"]),
+        "pressure_hpa": _rounded_int(doc["main"]["pressure"]),
+        "humidity_pct": _rounded_int(doc["main"]["humidity"]),
+        "wind_speed_ms": _number(doc["wind"]["speed"]),
+        "weather_main": first["main"],
+        "weather_description": first["description"],
+        "clouds_pct": _rounded_int(doc["clouds"]["all"]),
+        "sunrise_ts": _time(doc["sys"]["sunrise"]),
+        "sunset_ts": _time(doc["sys"]["sunset"]),
     }
 
 
@@ -160,10 +169,9 @@ def payload_consistency_check(raw: DataFrame) -> DataFrame:
     not a JSON object gives one row with column ``_unparseable``.
     """
     stored = raw.filter(F.col("raw_payload").isNotNull()).withColumn("_doc", parse_document("raw_payload"))
-    is_object = _get(F.col("_doc"), "$", "map<string,variant>").isNotNull()
     fields = extracted_fields(F.col("_doc"))
     differing = F.array(*[F.when(~fields[c].eqNullSafe(F.col(c)), F.lit(c)) for c in fields])
-    marks = F.when(~is_object, F.array(F.lit("_unparseable"))).otherwise(F.filter(differing, lambda x: x.isNotNull()))
+    marks = F.when(F.col("_doc").isNull(), F.array(F.lit("_unparseable"))).otherwise(F.filter(differing, lambda x: x.isNotNull()))
     return stored.select("id", F.explode(marks).alias("column"))
 
 
@@ -173,12 +181,11 @@ def unknown_payload_keys(documents: DataFrame) -> DataFrame:
     ``documents`` has ``source`` and ``body``; bodies that are not JSON
     objects are skipped.
     """
-    keys = documents.select("source", F.explode(top_level_keys(parse_document("body"))).alias("key"))
+    keys = documents.select("source", F.explode(top_level_keys("body")).alias("key"))
     ignored = keys.filter(~F.col("key").isin(*PAYLOAD_KEYS))
     return ignored.groupBy("source", "key").agg(F.count(F.lit(1)).alias("documents"))
 
 
-
 # DuckDB statements that state what ingest returns, with DuckDB's own JSON reader.
 
 

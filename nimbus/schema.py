@@ -97,14 +97,16 @@ CITY_SCHEMA = T.StructType(
     ]
 )
 
-# The API document as the ingest reads it. Measures are parsed as decimals so
-# that fractional pressures and humidities can be rounded instead of lost, and
-# epoch seconds as decimals so that a fractional second never drops a row.
+# The API document as the ingest reads it. Numbers are parsed as wide decimals,
+# so that fractional pressures and seconds can be rounded instead of lost. The
+# name and the coordinates keep their JSON type, as only a text is a name. The
+# coordinates serve to find the city of a document without a name.
 _NUM = T.DecimalType(38, 18)
 PAYLOAD_SCHEMA = T.StructType(
     [
-        T.StructField("name", T.StringType(), True),
+        T.StructField("name", T.VariantType(), True),
         T.StructField("dt", _NUM, True),
+        T.StructField("coord", T.StructType([T.StructField("lat", T.VariantType()), T.StructField("lon", T.VariantType())])),
         T.StructField(
             "sys",
             T.StructType(

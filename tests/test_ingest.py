@@ -97,3 +97,35 @@ def test_split_flatten_and_append(spark, sf0001):
     append_raw(rows, target)
     append_raw(rows, target)
     assert read_raw(spark, target).count() == 2 * len(ids)
+
+
+# Bodies made up for this test, each with the reason for its rejection.
+BODIES = {
+    '{"name":"A"}': None,
+    ' {"name":"A"}\n': None,
+    '{"name":"A","main":{"temp":1,"temp":2}}': None,
+    '{"x":1,"x":2,"name":"A"}': None,
+    '{"name":"A","sys":"none","main":[],"weather":{"main":"Rain"}}': None,
+    '{"name":"A"},"x":{"b":1}': "unparseable",
+    '{"name":"A"}],"x":[1': "unparseable",
+    '{"name":"A"},{"name":"B"}': "unparseable",
+    '{"name":"A"}}': "unparseable",
+    '{"name":"A"} and more': "unparseable",
+    "{'name':'A'}": "unparseable",
+    '[{"name":"A"}]': "unparseable",
+    '"A"': "unparseable",
+    "null": "unparseable",
+    "": "unparseable",
+    "{}": "missing_name",
+    '{"name":null}': "missing_name",
+    '{"name":["A"]}': "missing_name",
+}
+
+
+def test_only_one_complete_object_is_a_document(spark):
+    landed = spark.createDataFrame([("f", i, dt.datetime(2025, 1, 1), body) for i, body in enumerate(BODIES)], LANDED_SCHEMA)
+    classified = ingest.classify_landed(landed)
+    assert {row.body: row._reason for row in classified.collect()} == BODIES
+    usable = {row.raw_payload: row for row in ingest.observation_rows(classified).collect()}
+    assert {row.city_name for row in usable.values()} == {"A"}
+    assert usable['{"name":"A","main":{"temp":1,"temp":2}}'].temperature_c == 2
