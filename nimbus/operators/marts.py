@@ -60,10 +60,17 @@ def city_day_totals(stg: DataFrame) -> DataFrame:
         sums.append(F.sum(scaled_units(col)).alias(f"s_{short}"))
         sums.append(F.count(col).alias(f"n_{short}"))
     return _by_city_day(stg).agg(
-        *sums, F.min("temp_min_c").alias("min_tmin"), F.max("temp_max_c").alias("max_tmax")
+        F.count(F.lit(1)).alias("n_rows"), *sums, F.min("temp_min_c").alias("min_tmin"), F.max("temp_max_c").alias("max_tmax")
     )
 
 
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """City-day totals of several batches of rows as the totals of all of them."""
+    merged = {name: F.sum(name) for name in totals.columns if name.startswith(("n_", "s_"))}
+    merged |= {"min_tmin": F.min("min_tmin"), "max_tmax": F.max("max_tmax")}
+    return totals.groupBy("city_name", "weather_date").agg(*[value.cast(totals.schema[name].dataType).alias(name) for name, value in merged.items()])
+
+
 def _mean2(totals_short: str):
     return round_ratio(F.col(f"s_{totals_short}"), F.col(f"n_{totals_short}"), 2).cast(ROUNDED)
 
