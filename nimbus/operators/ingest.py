@@ -96,14 +96,17 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def observation_rows(classified: DataFrame, id_column: str | None = None) -> DataFrame:
+def observation_rows(classified: DataFrame, id_column: str | None = None, city_column: str | None = None) -> DataFrame:
     """Usable landed lines as raw rows, with ``id`` taken from ``id_column``.
 
     Without ``id_column`` the rows have no id yet. Keeps ``landed_file`` and
-    ``line_no`` for ordering and id assignment.
+    ``line_no`` for ordering and id assignment. ``city_column`` names the city
+    instead of the document.
     """
     usable = classified.filter(F.col("_reason").isNull())
     fields = extracted_fields(F.col("_doc"))
+    if city_column:
+        fields["city_name"] = F.col(city_column)
     cols = []
     for c in TYPED_COLUMNS:
         if c == "id":

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import anomalies, approx, climate, ingest, learning, marts, quality, risk, serving, staging
+from nimbus.operators import anomalies, approx, climate, history, ingest, learning, marts, naming, nearby, quality, risk, serving, staging
 from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
-from nimbus.plans import refresh
+from nimbus.plans import mart_checks, refresh
 from nimbus.schema import CLEAN_COLUMNS
 from nimbus.streaming import observations as streams
 from nimbus.sources.tables import read_cities, read_landed, read_raw, read_table, table_path
-from nimbus.sources.workspace import new_workdir
+from nimbus.sources.workspace import new_workdir, shared_dir
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +340,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, read_raw(spark, raw_path), city_table(spark, data_dir), target, [raw_path])
 
 
+def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored marts, then test each of them as stored."""
+    raw_path, cities = table_path(data_dir, "weather_api"), city_table(spark, data_dir)
+    target = f"{new_workdir(spark, 'marts')}/marts"
+    refresh.refresh_marts(spark, read_raw(spark, raw_path), cities, target, [raw_path])
+    return mart_checks.check_marts({name: read_table(spark, f"{target}/{name}") for name in marts.MARTS}, cities)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run over the landed responses and the raw table; the written row counts."""
     return daily_plan.daily_refresh(
@@ -351,6 +359,26 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# History and neighbours
+
+
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each observation, and from when until when?"""
+    shared_dir(spark)
+    return history.observation_history(raw_table(spark, data_dir))
+
+
+def compare_with_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far is each temperature from what nearby cities measured at that time?"""
+    return nearby.compare_with_neighbours(raw_table(spark, data_dir), city_table(spark, data_dir))
+
+
+def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated observations under one name per city."""
+    shared_dir(spark)
+    return naming.unify_city_names(raw_table(spark, data_dir), city_table(spark, data_dir))
+
+
 # Streams over the raw table
 
 
