@@ -10,6 +10,8 @@ from zero.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,19 +91,21 @@ def classify_landed(landed: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", rejection_reason(F.col("_doc")))
 
 
-def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Rejected landed lines, unchanged, with the reason."""
+def quarantine_rows(classified: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Rejected landed lines, unchanged, with the reason and any other columns to keep."""
     return classified.filter(F.col("_reason").isNotNull()).select(
-        "landed_file", "line_no", "landed_at", "body", F.col("_reason").alias("reason")
+        "landed_file", "line_no", "landed_at", "body", F.col("_reason").alias("reason"), *kept
     )
 
 
-def observation_rows(classified: DataFrame, id_column: str | None = None, city_column: str | None = None) -> DataFrame:
+def observation_rows(
+    classified: DataFrame, id_column: str | None = None, city_column: str | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
     """Usable landed lines as raw rows, with ``id`` taken from ``id_column``.
 
     Without ``id_column`` the rows have no id yet. Keeps ``landed_file`` and
     ``line_no`` for ordering and id assignment. ``city_column`` names the city
-    instead of the document.
+    instead of the document; ``kept`` are other columns to keep.
     """
     usable = classified.filter(F.col("_reason").isNull())
     fields = extracted_fields(F.col("_doc"))
@@ -116,7 +120,7 @@ def observation_rows(classified: DataFrame, id_column: str | None = None, city_c
         else:
             cols.append(fields[c].alias(c))
     ident = [F.col(id_column).alias("id")] if id_column else []
-    return usable.select(*ident, "landed_file", "line_no", *cols, F.col("body").alias("raw_payload"))
+    return usable.select(*ident, "landed_file", "line_no", *kept, *cols, F.col("body").alias("raw_payload"))
 
 
 def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.conditions import HEAT_THRESHOLD, WIND_THRESHOLD, is_hot, is_windy, risk_level, risk_type
-from nimbus.functions.ordering import newest_row, recency_key
+from nimbus.functions.ordering import newest_row, observation_order, recency_key
 from nimbus.functions.rounding import avg2, r2, round_ratio, scaled_units
 from nimbus.functions.sqltext import STAGING_SQL, mean_sql, r2_sql, ratio_sql, units
 from nimbus.functions.timeutil import utc_date
-from nimbus.operators import sequence
 from nimbus.operators.joins import broadcast_if_small, salted_join
+from nimbus.operators.ordered import earlier_rows_window, with_earlier_rows
 from nimbus.schema import LATEST_COLUMNS, MEASURE, ROUNDED, STAGING_COLUMNS
 
 DAILY_SUMMARY_COLUMNS = [
@@ -173,17 +173,31 @@ def climate_comfort_index(stg: DataFrame) -> DataFrame:
     )
 
 
+def temperature_row_windows(stg: DataFrame, rows: int = 7) -> DataFrame:
+    """Both row-ordered temperature marts in one window pass.
+
+    Returns city_name, api_timestamp, temperature_c, temp_change (as in
+    ``daily_temperature_variation``) and temperature_2dp, temp_7d_avg (as in
+    ``temperature_trend``).
+    """
+    city, values = ["city_name"], ["temperature_c", "temperature_2dp"]
+    base = stg.select(*city, "api_timestamp", "ingestion_timestamp", "id", "temperature_c", r2("temperature_c").cast(ROUNDED).alias("temperature_2dp"))
+    placed = with_earlier_rows(base, city, observation_order(), values, max(rows - 1, 1))
+    ordered = earlier_rows_window(city)
+    frame = ordered.rowsBetween(-(rows - 1), 0)
+    mean = round_ratio(F.sum(scaled_units("temperature_2dp")).over(frame), F.count("temperature_2dp").over(frame), 6)
+    change = F.col("temperature_c") - F.lag("temperature_c").over(ordered)
+    found = placed.withColumns({"temp_change": change.cast(MEASURE), "temp_7d_avg": mean.cast(MEASURE)}).where("not _copy")
+    return found.select(*city, "api_timestamp", "temperature_c", "temp_change", "temperature_2dp", "temp_7d_avg")
+
+
 def daily_temperature_variation(stg: DataFrame) -> DataFrame:
     """Temperature change from the city's previous observation row.
 
     Rows are ordered by api_timestamp (NULL last), ingestion time and id.
     NULL for a city's first row or when either temperature is NULL.
     """
-    carry = ["city_name", "api_timestamp", "temperature_c"]
-    ctx = sequence.with_context(stg, "city_name", 1, ["temperature_c"], carry)
-    prev = F.lag("temperature_c", 1).over(sequence.bucket_window("city_name"))
-    out = ctx.withColumn("temp_change", (F.col("temperature_c") - prev).cast(MEASURE))
-    return sequence.drop_context(out).select(*carry, "temp_change")
+    return variation_from_row_windows(temperature_row_windows(stg, 1))
 
 
 def temperature_trend(stg: DataFrame, rows: int = 7) -> DataFrame:
@@ -192,40 +206,7 @@ def temperature_trend(stg: DataFrame, rows: int = 7) -> DataFrame:
     Rows, not days. NULL temperatures are skipped; the mean is rounded half
     away from zero to 6 places.
     """
-    base = stg.withColumn("_t2", r2("temperature_c"))
-    carry = ["city_name", "api_timestamp", "_t2"]
-    ctx = sequence.with_context(base, "city_name", rows - 1, ["_t2"], carry)
-    frame = sequence.bucket_window("city_name").rowsBetween(-(rows - 1), 0)
-    avg = round_ratio(F.sum(scaled_units("_t2")).over(frame), F.count("_t2").over(frame), 6)
-    out = ctx.withColumn("temp_7d_avg", avg.cast(MEASURE))
-    return sequence.drop_context(out).select(
-        "city_name", "api_timestamp", F.col("_t2").cast(ROUNDED).alias("temperature_c"), "temp_7d_avg"
-    )
-
-
-def temperature_row_windows(stg: DataFrame, rows: int = 7) -> DataFrame:
-    """Both row-ordered temperature marts in one window pass.
-
-    Returns city_name, api_timestamp, temperature_c, temp_change (as in
-    ``daily_temperature_variation``) and temperature_2dp, temp_7d_avg (as in
-    ``temperature_trend``).
-    """
-    base = stg.withColumn("_t2", r2("temperature_c"))
-    carry = ["city_name", "api_timestamp", "temperature_c", "_t2"]
-    ctx = sequence.with_context(base, "city_name", max(rows - 1, 1), ["temperature_c", "_t2"], carry)
-    w = sequence.bucket_window("city_name")
-    frame = w.rowsBetween(-(rows - 1), 0)
-    avg = round_ratio(F.sum(scaled_units("_t2")).over(frame), F.count("_t2").over(frame), 6)
-    out = ctx.withColumn("temp_change", (F.col("temperature_c") - F.lag("temperature_c", 1).over(w)).cast(MEASURE))
-    out = out.withColumn("temp_7d_avg", avg.cast(MEASURE))
-    return sequence.drop_context(out).select(
-        "city_name",
-        "api_timestamp",
-        "temperature_c",
-        "temp_change",
-        F.col("_t2").cast(ROUNDED).alias("temperature_2dp"),
-        "temp_7d_avg",
-    )
+    return trend_from_row_windows(temperature_row_windows(stg, rows))
 
 
 def variation_from_row_windows(windows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.conditions import HEAT_THRESHOLD, WIND_THRESHOLD, is_hot, is_windy, risk_level, risk_type
-from nimbus.operators import sequence
+from nimbus.functions.ordering import observation_order
+from nimbus.operators.ordered import earlier_rows_window, with_earlier_rows
 
 RISK_COLUMNS = ["id", "city_name", "api_timestamp", "temperature_c", "wind_speed_ms", "risk_type", "risk_level"]
 
@@ -31,11 +32,10 @@ def risk_transitions(raw: DataFrame, heat: float = HEAT_THRESHOLD, wind: float =
     Rows are ordered by api_timestamp (NULL last), ingestion time and id;
     levels are 3 (heat), 2 (wind) or 1. A city's first row gives none.
     """
-    leveled = raw.withColumn("risk_level", risk_level(heat, wind))
-    carry = ["id", "city_name", "api_timestamp", "risk_level"]
-    ctx = sequence.with_context(leveled, "city_name", 1, ["risk_level"], carry)
-    prev = F.lag("risk_level", 1).over(sequence.bucket_window("city_name"))
-    out = sequence.drop_context(ctx.withColumn("previous_level", prev))
+    city = ["city_name"]
+    leveled = raw.select("id", *city, "api_timestamp", "ingestion_timestamp", risk_level(heat, wind).alias("risk_level"))
+    placed = with_earlier_rows(leveled, city, observation_order(), ["risk_level"], 1)
+    out = placed.withColumn("previous_level", F.lag("risk_level").over(earlier_rows_window(city))).where("not _copy")
     return out.filter(F.col("previous_level").isNotNull() & (F.col("previous_level") != F.col("risk_level"))).select(
         "id", "city_name", "api_timestamp", F.col("previous_level").cast("int"), F.col("risk_level").cast("int")
     )

@@ -1,151 +1,19 @@
-"""Ordered per-city windows that scale past a hot city.
+"""Sums and nearest points along the time of a city, in time buckets.
 
-A window partitioned by city alone sorts each city in a single task, so one
-city holding a large share of the rows would bound the whole job. Here rows
-are split into (city, time bucket) partitions instead. A row-offset window
-(a lag, or an average over the current and previous rows) needs the last
-few rows before its bucket; those come from a small side table of bucket
-tails, spread forward to the next buckets, and are unioned in as context
-rows that are dropped after the window runs.
-
-Rows are ordered by api_timestamp (NULL after every time), then
-ingestion_timestamp, then id. Dated rows are bucketed by hour of observation;
-undated rows by hour of ingestion, after every dated bucket. An observation
-time repeated by a very large number of fetches is split further by hour of
-ingestion, so even such a group does not land in one task.
+A window partitioned by city alone sorts each city in a single task, so one city
+holding a large share of the rows would bound the whole job. Here the points of a
+city are split into time buckets, and what a bucket needs from the others comes
+from a small table with one row per bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.timeutil import hour_bucket
-from nimbus.operators.joins import broadcast_if_small
 from nimbus.sources.workspace import shared_dir
 
-# Undated rows are placed in buckets after every dated one.
-_UNDATED_OFFSET = 1 << 50
-
-SORT_KEYS = ["_undated", "api_timestamp", "ingestion_timestamp", "id"]
-
-
-# Rows sharing one (key, observation time) beyond this count are split further.
-HEAVY_TIME_ROWS = 1_000_000
-
-
-def heavy_times(df: DataFrame, key: str, heavy_rows: int = HEAVY_TIME_ROWS) -> DataFrame:
-    """Per (key, hour): the sorted observation times held by more than ``heavy_rows`` rows.
-
-    At most one row per ``heavy_rows`` input rows, so the result is small.
-    """
-    dated = df.filter(F.col("api_timestamp").isNotNull())
-    counts = dated.groupBy(key, "api_timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.filter(F.col("_n") > F.lit(heavy_rows))
-    return heavy.groupBy(F.col(key), hour_bucket("api_timestamp").alias("_hour")).agg(
-        F.sort_array(F.collect_list("api_timestamp")).alias("_heavy")
-    )
-
-
-def with_sort_keys(df: DataFrame, key: str | None = None, heavy_rows: int = HEAVY_TIME_ROWS) -> DataFrame:
-    """Add the bucket and the sort flag used by every ordered window here.
-
-    The bucket is a struct (hour, k, m) whose order follows the row order.
-    Normally it is (hour, 0, 0). With ``key`` given, a (key, observation
-    time) held by more than ``heavy_rows`` rows (many repeated fetches) gets
-    buckets of its own, one per hour of ingestion: rows of that hour before
-    it have k = 2j, its own rows k = 2j + 1 and m = ingestion hour, where j
-    counts the heavy times before it in the hour. Buckets stay contiguous in
-    row order, so the carried-in context stays exact.
-    """
-    undated = F.col("api_timestamp").isNull()
-    hour = F.when(undated, F.lit(_UNDATED_OFFSET) + hour_bucket("ingestion_timestamp")).otherwise(
-        hour_bucket("api_timestamp")
-    )
-    base = df.withColumn("_undated", undated).withColumn("_hour", hour)
-    zero = F.lit(0).cast("bigint")
-    if key is None:
-        return base.withColumn("_bucket", F.struct(F.col("_hour").alias("h"), zero.alias("k"), zero.alias("m"))).drop(
-            "_hour"
-        )
-    shared_dir(df.sparkSession)
-    # Small by construction; stored once so the size check and the join share one pass.
-    heavy = broadcast_if_small(heavy_times(df, key, heavy_rows).checkpoint())
-    joined = base.join(heavy, [key, "_hour"], "left")
-    times = F.coalesce(F.col("_heavy"), F.array().cast("array<timestamp_ntz>"))
-    before = F.size(F.filter(times, lambda t: t < F.col("api_timestamp"))).cast("bigint")
-    is_heavy = F.coalesce(F.array_contains(times, F.col("api_timestamp")), F.lit(False))
-    k = before * 2 + F.when(is_heavy, 1).otherwise(0)
-    m = F.when(is_heavy, hour_bucket("ingestion_timestamp")).otherwise(zero)
-    bucket = F.struct(F.col("_hour").alias("h"), k.cast("bigint").alias("k"), m.cast("bigint").alias("m"))
-    return joined.withColumn("_bucket", bucket).drop("_hour", "_heavy")
-
-
-def _asc() -> list[Column]:
-    return [F.col(c).asc() for c in SORT_KEYS]
-
-
-def _desc() -> list[Column]:
-    return [F.col(c).desc() for c in SORT_KEYS]
-
-
-def preceding_context(df: DataFrame, key: str, n: int, values: list[str]) -> DataFrame:
-    """For each (key, bucket) of ``df``, the last ``n`` rows of earlier buckets.
-
-    ``df`` must carry ``_bucket`` and the sort keys (see ``with_sort_keys``).
-    Returns (key, _bucket, sort keys, values) where ``_bucket`` is the bucket
-    the rows precede. Each bucket keeps only its last ``n`` rows (Spark limits
-    them in every map task before the shuffle); one window per key over these
-    tails, bounded by the time span rather than the row count, then hands
-    each bucket the ``n`` tail rows just before it.
-    """
-    row = [*SORT_KEYS, *values]
-    tail_w = Window.partitionBy(key, "_bucket").orderBy(*_desc())
-    tails = (
-        df.select(key, "_bucket", *row)
-        .withColumn("_rn", F.row_number().over(tail_w))
-        .filter(F.col("_rn") <= n)
-        .drop("_rn")
-    )
-    w = Window.partitionBy(key).orderBy(F.col("_bucket"), *_asc())
-    before = F.collect_list(F.struct(*[F.col(c) for c in row])).over(w.rowsBetween(-n, -1))
-    firsts = (
-        tails.withColumn("_prev_bucket", F.lag("_bucket").over(w))
-        .withColumn("_before", before)
-        .filter(F.col("_prev_bucket").isNull() | (F.col("_prev_bucket") != F.col("_bucket")))
-    )
-    spread = firsts.select(key, "_bucket", F.explode("_before").alias("_r"))
-    return spread.select(key, "_bucket", *[F.col(f"_r.{c}").alias(c) for c in row])
-
-
-def with_context(
-    df: DataFrame, key: str, n: int, values: list[str], carry: list[str], heavy_rows: int = HEAVY_TIME_ROWS
-) -> DataFrame:
-    """``df`` with sort keys, plus ``n`` context rows before each bucket.
-
-    ``values`` are the columns the window reads; ``carry`` are the other
-    columns to keep on the real rows. Context rows have ``_ctx`` true.
-    Observation times with more than ``heavy_rows`` rows are split further
-    (see ``with_sort_keys``).
-    """
-    keyed = with_sort_keys(df, key, heavy_rows)
-    ctx = preceding_context(keyed, key, n, values).withColumn("_ctx", F.lit(True))
-    for c in carry:
-        if c not in values and c not in SORT_KEYS and c != key:
-            ctx = ctx.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    main = keyed.withColumn("_ctx", F.lit(False))
-    cols = list(dict.fromkeys([key, "_bucket", *SORT_KEYS, *values, *carry, "_ctx"]))
-    return main.select(*cols).unionByName(ctx.select(*cols))
-
-
-def bucket_window(key: str) -> Window:
-    """The ordered window over one (key, bucket) partition, context included."""
-    return Window.partitionBy(key, "_bucket").orderBy(*_asc())
-
-
-def drop_context(df: DataFrame) -> DataFrame:
-    return df.filter(~F.col("_ctx")).drop("_ctx", "_bucket", "_undated")
-
 
 def neighbours(points: DataFrame, probes: DataFrame, key: str, ts: str, value: str) -> DataFrame:
     """For each probe, the nearest point strictly before and strictly after it.

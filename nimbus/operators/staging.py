@@ -16,7 +16,7 @@ from nimbus.functions.conditions import rain_flag
 from nimbus.functions.ordering import fetch_key, newest_row
 from nimbus.functions.sqltext import STAGING_SQL, mean_sql, r2_sql
 from nimbus.functions.timeutil import utc_date
-from nimbus.schema import CLEAN_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, TYPED_COLUMNS
+from nimbus.schema import CLEAN_COLUMNS, RAW_COLUMNS, TYPED_COLUMNS
 
 
 def stage_observations(raw: DataFrame) -> DataFrame:
@@ -47,10 +47,6 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return with_weather_date(dedup_observations(raw)).select(*CLEAN_COLUMNS)
 
 
-def staging_columns() -> list[str]:
-    return list(STAGING_COLUMNS)
-
-
 # DuckDB statements over the raw table that state what these operators return.
 
 STAGE_OBSERVATIONS_SQL = STAGING_SQL

@@ -1,148 +1,93 @@
-"""Incremental upkeep of stored tables from newly ingested rows.
-
-``update_daily_summary`` recomputes only the city-days that new rows touch
-and rewrites only the date partitions holding them. ``upsert_clean`` merges
-new fetches into the stored intermediate table by (city, observation time).
-Both checkpoint the new rows once (they are read several times), write a
-new staged result first and only then replace the stored table's affected
-partitions, so the stored table is never read and written by the same job,
-and a failed run can be rerun.
+"""Newly landed lines merged into stored tables, each of them once.
+
+``accept_lines`` keeps the usable lines of every batch with their ids, and the
+others in quarantine. ``upsert_clean`` merges batches that the intermediate table
+does not cover yet, rewriting only the months they touch. All tables are stored
+in versions, so a run that stopped at any step is finished by the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbus.functions.timeutil import month_start, utc_date
-from nimbus.operators import marts, staging
-from nimbus.operators.joins import broadcast_if_small
+from nimbus.functions.ordering import fetch_key, newest_row
+from nimbus.functions.timeutil import utc_date
+from nimbus.operators import staging
+from nimbus.operators.ingest import classify_landed, number_rows, observation_rows, quarantine_rows
 from nimbus.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from nimbus.sources.tables import read_table
+from nimbus.sources.versions import PART, current_version, publish, read_version
 from nimbus.sources.workspace import shared_dir
 
-DATE_PARTITION = "weather_date"
-# The daily summary is small (cities times days), so it is stored by month:
-# an update rewrites the few small files of the months it touches.
-MONTH_PARTITION = "summary_month"
+ACCEPTED, QUARANTINE, CLEAN = "new_observations", "quarantine", "int_weather_spark"
+#: What tells landed lines apart; of equal lines, the copies are numbered.
+LINE = ["landed_file", "line_no", "line_hash", "copy"]
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = DATE_PARTITION) -> None:
-    """Store ``df`` partitioned by ``by``, replacing only the partitions it holds.
+def in_months(rows: DataFrame, time: str) -> DataFrame:
+    """The rows with the month of a date or time as their part of a stored table."""
+    return rows.withColumn(PART, F.coalesce(F.substring(utc_date(time).cast("string"), 1, 7), F.lit("undated")))
 
-    Rows are rebalanced by the partition column first, so each partition gets
-    few files; adaptive execution splits a heavy one into several tasks and
-    merges light ones.
-    """
-    (
-        df.hint("rebalance", by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
-
-
-def write_daily_summary(summary: DataFrame, path: str) -> None:
-    """Store a daily summary partitioned by month (see ``update_daily_summary``)."""
-    write_partitioned(summary.withColumn(MONTH_PARTITION, month_start(DATE_PARTITION)), path, MONTH_PARTITION)
-
-
-def _same_key(left: DataFrame, right: DataFrame, cols: list[str]):
-    """Null-safe equality on ``cols``: an undated group matches itself."""
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, path).select(*columns)
-
-
-def update_daily_summary(
-    spark: SparkSession,
-    stored_path: str,
-    history: DataFrame,
-    new_rows: DataFrame,
-    staging_path: str,
-) -> None:
-    """Bring the stored daily summary up to date with ``new_rows``.
-
-    ``history`` is the raw table before the new rows. Only city-days with new
-    rows are recomputed (over history plus new rows, every row counting);
-    the other city-days of those months are copied from the stored table,
-    and months without new rows are not touched at all. The stored table
-    must have been written by ``write_daily_summary``.
+
+def _unknown(spark: SparkSession, path: str, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Lines that the stored table lacks, and its last batch."""
+    stored = current_version(spark, path)
+    if stored is None:
+        return rows, 0
+    known = read_version(spark, stored).select(*[F.col(name).alias(f"_{name}") for name in LINE])
+    return rows.join(known, reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in LINE]), "left_anti"), stored.batch
+
+
+def accept_lines(spark: SparkSession, store: str, history: DataFrame, landed: DataFrame) -> int:
+    """Store the usable lines that are not stored yet as the next batch, the others in quarantine; returns the last batch.
+
+    A line is known by its file, number and text; of equal lines, as many are
+    added as have come more than before. Ids follow those of ``history`` and of
+    earlier batches, by file and line.
     """
     shared_dir(spark)
-    new_rows = new_rows.select(*RAW_COLUMNS).checkpoint()
-    touched = new_rows.select("city_name", utc_date("api_timestamp").alias(DATE_PARTITION)).distinct()
-    keys = broadcast_if_small(touched)
-    rows = history.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS))
-    dated = rows.withColumn(DATE_PARTITION, utc_date("api_timestamp"))
-    affected = dated.join(keys, _same_key(dated, keys, ["city_name", DATE_PARTITION]), "left_semi").drop(
-        DATE_PARTITION
-    )
-    recomputed = marts.weather_daily_summary(staging.stage_observations(affected))
-
-    stored = read_table(spark, stored_path).select(*marts.DAILY_SUMMARY_COLUMNS, MONTH_PARTITION)
-    months = broadcast_if_small(touched.select(month_start(DATE_PARTITION).alias(MONTH_PARTITION)).distinct())
-    same_months = stored.join(months, stored[MONTH_PARTITION].eqNullSafe(months[MONTH_PARTITION]), "left_semi")
-    kept = same_months.join(keys, _same_key(same_months, keys, ["city_name", DATE_PARTITION]), "left_anti")
-    result = kept.drop(MONTH_PARTITION).unionByName(recomputed).select(*marts.DAILY_SUMMARY_COLUMNS)
-
-    result.write.mode("overwrite").parquet(staging_path)
-    write_daily_summary(read_table(spark, staging_path).select(*marts.DAILY_SUMMARY_COLUMNS), stored_path)
-
-
-def landed_row_id() -> F.Column:
-    """A stable id for a landed line: 40 bits from its file, 23 from its line.
-
-    The same line always gets the same id, so merging a batch twice leaves
-    the table unchanged. Lines read from text files carry no line number;
-    a hash of the document stands in for it.
-    """
-    file_bits = F.pmod(F.xxhash64("landed_file"), F.lit(1 << 40))
-    line = F.coalesce(F.col("line_no").cast("bigint"), F.xxhash64("raw_payload"))
-    return F.shiftleft(file_bits, 23) + F.pmod(line, F.lit(1 << 23))
-
-
-def upsert_clean(
-    spark: SparkSession,
-    stored_path: str,
-    new_rows: DataFrame,
-    staging_path: str,
-) -> None:
-    """Merge ``new_rows`` (raw rows with landed_file and line_no) into the stored table.
-
-    Per exact (city_name, api_timestamp) the latest ingestion wins; on a tie a
-    new row beats a stored one, stored rows go by id, new rows by landed file
-    then line. Only the date partitions of new rows are rewritten.
+    copies = Window.partitionBy(*LINE[:-1]).orderBy("landed_file")
+    lines = landed.withColumn("line_hash", F.xxhash64("body")).withColumn("copy", F.row_number().over(copies))
+    lines = classify_landed(lines).checkpoint()
+
+    rejected, covered = _unknown(spark, f"{store}/{QUARANTINE}", quarantine_rows(lines, LINE[2:]))
+    rejected = rejected.withColumn(PART, F.lit(f"{covered + 1}")).checkpoint()
+    if not rejected.isEmpty():
+        publish(spark, f"{store}/{QUARANTINE}", rejected, [], covered + 1)
+
+    path = f"{store}/{ACCEPTED}"
+    rows, batch = _unknown(spark, path, observation_rows(lines, kept=LINE[2:]))
+    rows = rows.repartitionByRange(*LINE[:-1]).sortWithinPartitions(*LINE[:-1]).checkpoint()
+    if rows.isEmpty():
+        return batch
+    used = read_version(spark, current_version(spark, path)) if batch else history
+    last_id = used.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(rows, last_id + 1).select(*RAW_COLUMNS, *LINE, F.lit(batch + 1).alias("batch"))
+    return publish(spark, path, numbered.withColumn(PART, F.lit(f"{batch + 1}")), [], batch + 1).batch
+
+
+def store_clean(spark: SparkSession, store: str, raw: DataFrame) -> None:
+    """Store the deduplicated raw table by month, below the folder ``store``."""
+    publish(spark, f"{store}/{CLEAN}", in_months(staging.clean_observations(raw), "weather_date"), [])
+
+
+def upsert_clean(spark: SparkSession, store: str, history: DataFrame, landed: DataFrame) -> DataFrame:
+    """Merge newly landed lines into the table of ``store_clean``; returns the table.
+
+    Per exact (city_name, api_timestamp) the latest ingestion wins; ties go to
+    the larger id, so to new rows before stored ones and among new rows to the
+    later file and line.
     """
-    shared_dir(spark)
-    incoming = staging.with_weather_date(new_rows).withColumn("id", landed_row_id()).checkpoint()
-    dates = broadcast_if_small(incoming.select(DATE_PARTITION).distinct())
-    stored = read_partitioned(spark, stored_path, CLEAN_COLUMNS)
-    touched = stored.join(dates, stored[DATE_PARTITION].eqNullSafe(dates[DATE_PARTITION]), "left_semi")
-
-    rank_new = F.struct(
-        F.col("ingestion_timestamp"), F.lit(1).alias("is_new"), F.col("landed_file"), F.col("line_no"), F.col("id")
-    )
-    rank_old = F.struct(
-        F.col("ingestion_timestamp"),
-        F.lit(0).alias("is_new"),
-        F.lit(None).cast("string").alias("landed_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("id"),
-    )
-    both = touched.select(*CLEAN_COLUMNS, rank_old.alias("_rank")).unionByName(
-        incoming.select(*CLEAN_COLUMNS, rank_new.alias("_rank"))
-    )
-    merged = both.groupBy("city_name", "api_timestamp").agg(
-        F.max_by(F.struct(*[F.col(c) for c in CLEAN_COLUMNS]), F.col("_rank")).alias("_row")
-    )
-    result = merged.select(*[F.col(f"_row.{c}").alias(c) for c in CLEAN_COLUMNS])
-    result.write.mode("overwrite").parquet(staging_path)
-    write_partitioned(read_table(spark, staging_path).select(*CLEAN_COLUMNS), stored_path)
+    path = f"{store}/{CLEAN}"
+    batch, stored = accept_lines(spark, store, history, landed), current_version(spark, path)
+    if stored.batch < batch:
+        new = read_version(spark, current_version(spark, f"{store}/{ACCEPTED}")).where(F.col("batch") > stored.batch)
+        new = in_months(staging.with_weather_date(new).select(*CLEAN_COLUMNS), "weather_date").checkpoint()
+        months = [row[0] for row in new.select(PART).distinct().collect()]
+        both = read_version(spark, stored, months).unionByName(new.drop(PART))
+        merged = both.groupBy("city_name", "api_timestamp").agg(newest_row(CLEAN_COLUMNS, fetch_key()).alias("_row"))
+        stored = publish(spark, path, in_months(merged.select("_row.*"), "weather_date"), months, batch)
+    return read_version(spark, stored)

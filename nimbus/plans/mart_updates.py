@@ -26,16 +26,15 @@ from pyspark.sql import types as T
 
 from nimbus.functions.timeutil import utc_date
 from nimbus.operators import marts, staging
-from nimbus.operators.ingest import classify_landed, number_rows, observation_rows
 from nimbus.operators.joins import broadcast_if_small
+from nimbus.plans.incremental import ACCEPTED, accept_lines, in_months
 from nimbus.plans.refresh import mart_frames
 from nimbus.schema import RAW_COLUMNS
 from nimbus.sources.versions import PART, current_version, publish, read_version
 from nimbus.sources.workspace import shared_dir
 
 DAY = ["city_name", "weather_date"]
-LINE = ["landed_file", "line_no", "line_hash", "copy"]
-TOTALS, NEW_ROWS = "city_day_totals", "new_observations"
+TOTALS = "city_day_totals"
 #: Rows before an observation that its moving average reads.
 WINDOW_ROWS = 6
 WHOLE = "all"
@@ -67,7 +66,7 @@ REPORT_SCHEMA = T.StructType([T.StructField("mart", T.StringType(), False), *[T.
 def _in_parts(name: str, rows: DataFrame) -> DataFrame:
     if name not in MONTH_OF:
         return rows.withColumn(PART, F.lit(WHOLE))
-    return rows.withColumn(PART, F.coalesce(F.substring(utc_date(MONTH_OF[name]).cast("string"), 1, 7), F.lit("undated")))
+    return in_months(rows, MONTH_OF[name])
 
 
 def _semi(rows: DataFrame, keys: DataFrame, columns: dict[str, Column], how: str = "left_semi") -> DataFrame:
@@ -80,6 +79,14 @@ def _of_days(rows: DataFrame, days: DataFrame, time: str = "api_timestamp", how:
     return _semi(rows, days, {"city_name": F.col("city_name"), "weather_date": utc_date(time)}, how)
 
 
+def build_daily_summary(spark: SparkSession, store: str, raw: DataFrame) -> None:
+    """Store the daily summary of ``raw`` alone, with the totals that its updates need."""
+    shared_dir(spark)
+    totals = marts.city_day_totals(staging.stage_observations(raw)).checkpoint()
+    publish(spark, f"{store}/{TOTALS}", _in_parts(TOTALS, totals), [])
+    publish(spark, f"{store}/weather_daily_summary", _in_parts("weather_daily_summary", marts.daily_summary_from_totals(totals)), [])
+
+
 def build_marts(spark: SparkSession, store: str, raw: DataFrame, cities: DataFrame) -> None:
     """Store all marts of ``raw`` below the folder ``store``, and the totals that updates need."""
     shared_dir(spark)
@@ -89,31 +96,6 @@ def build_marts(spark: SparkSession, store: str, raw: DataFrame, cities: DataFra
         publish(spark, f"{store}/{name}", _in_parts(name, rows), [])
 
 
-def _accept(spark: SparkSession, store: str, history: DataFrame, landed: DataFrame) -> int:
-    """Store the usable lines that are not stored yet as the next batch; returns the last batch.
-
-    A line is known by its file, number and text; of equal lines, as many are
-    added as have come more than before. Ids follow those in use, by file and line.
-    """
-    path = f"{store}/{NEW_ROWS}"
-    stored = current_version(spark, path)
-    copies = Window.partitionBy(*LINE[:-1]).orderBy("landed_file")
-    rows = observation_rows(classify_landed(landed)).withColumn("line_hash", F.xxhash64("raw_payload")).withColumn("copy", F.row_number().over(copies))
-    last_id = history.agg(F.max("id")).first()[0] or 0
-    if stored:
-        known = read_version(spark, stored)
-        last_id = max(last_id, known.agg(F.max("id")).first()[0] or 0)
-        same = reduce(and_, [rows[name].eqNullSafe(known[name]) for name in LINE])
-        rows = rows.join(known.select(*LINE), same, "left_anti")
-    order = LINE[:-1]
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
-    batch = stored.batch if stored else 0
-    if rows.isEmpty():
-        return batch
-    numbered = number_rows(rows, last_id + 1).select(*RAW_COLUMNS, *LINE, F.lit(batch + 1).alias("batch"))
-    return publish(spark, path, numbered.withColumn(PART, F.lit(f"{batch + 1}")), [], batch + 1).batch
-
-
 def changed_windows(totals: DataFrame, touched: DataFrame, rows: int = WINDOW_ROWS) -> DataFrame:
     """City-days whose rows have one of ``touched`` up to ``rows`` rows before them, and the days these windows read.
 
@@ -156,7 +138,7 @@ class _Update:
 
     def __init__(self, spark: SparkSession, store: str, history: DataFrame, since: int) -> None:
         self.spark, self.store = spark, store
-        accepted = read_version(spark, current_version(spark, f"{store}/{NEW_ROWS}"))
+        accepted = read_version(spark, current_version(spark, f"{store}/{ACCEPTED}"))
         self.new = staging.stage_observations(accepted.where(F.col("batch") > since).select(*RAW_COLUMNS))
         self.stg = staging.stage_observations(history.select(*RAW_COLUMNS).unionByName(accepted.select(*RAW_COLUMNS)))
         self.days = self.new.select("city_name", utc_date("api_timestamp").alias("weather_date")).distinct().checkpoint()
@@ -205,15 +187,16 @@ def _updated(name: str, update: _Update, stored: DataFrame, cities: DataFrame) -
     return stored, marts.cities_at_risk(read_version(update.spark, latest), cities)
 
 
-def update_marts(spark: SparkSession, store: str, history: DataFrame, landed: DataFrame, cities: DataFrame) -> DataFrame:
-    """Bring the marts that ``build_marts`` stored for ``history`` up to date with newly landed lines.
+def update_marts(spark: SparkSession, store: str, history: DataFrame, landed: DataFrame, cities: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Bring the marts that were stored for ``history``, or some of them, up to date with newly landed lines.
 
     Returns mart, rows_kept, rows_added and rows_removed of this run. Lines that
     were added before change nothing, and unusable lines are left out. A run
-    that stopped is repeated by calling this again with the same lines.
+    that stopped is repeated by calling this again with the same lines. The daily
+    summary needs only stored totals and the new lines, not the history.
     """
     shared_dir(spark)
-    batch = _accept(spark, store, history, landed)
+    batch = accept_lines(spark, store, history, landed)
     updates: dict[int, _Update] = {}
 
     def since(covered: int) -> _Update:
@@ -229,7 +212,7 @@ def update_marts(spark: SparkSession, store: str, history: DataFrame, landed: Da
         publish(spark, f"{store}/{TOTALS}", _in_parts(TOTALS, merged), months, batch)
 
     report = []
-    for name in marts.MARTS:
+    for name in names or marts.MARTS:
         path = f"{store}/{name}"
         version = current_version(spark, path)
         change = (sum(version.rows.values()), 0, 0)

@@ -1,8 +1,8 @@
 """Full refreshes: the deduplicated intermediate table and the twelve marts.
 
-Every stored table is replaced in full. A refresh never writes over its
-input, and a failed refresh is safe to rerun: each table is rebuilt from the
-raw table alone. Marts that share a grouping or an ordering share one pass
+Every stored table gets a new version, rebuilt from the raw table alone, and
+readers switch to it when it is whole (see ``nimbus.sources.versions``). So a
+failed refresh leaves the tables as they were and is safe to rerun. Marts that share a grouping or an ordering share one pass
 over staging, and ``cities_at_risk`` is built from the stored
 ``weather_latest_by_city``.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from nimbus.operators import marts, staging
-from nimbus.sources.tables import overwrite_table, read_table
+from nimbus.sources.versions import read_stored, replace_table
 from nimbus.sources.workspace import shared_dir
 
 STAGING_VIEW = "stg_weather"
@@ -34,8 +34,7 @@ def _check_target(target: str, inputs: list[str]) -> None:
 def refresh_intermediate(spark: SparkSession, raw: DataFrame, target: str, inputs: list[str] | None = None) -> int:
     """Replace the intermediate table at ``target`` with the deduplicated raw table."""
     _check_target(target, inputs or [])
-    overwrite_table(staging.clean_observations(raw), target)
-    return read_table(spark, target).count()
+    return replace_table(spark, target, staging.clean_observations(raw))
 
 
 def mart_frames(stg: DataFrame, latest: DataFrame, cities: DataFrame) -> dict[str, DataFrame]:
@@ -83,13 +82,7 @@ def refresh_marts(
     view = spark.table(STAGING_VIEW)
 
     latest_path = f"{target_dir}/weather_latest_by_city"
-    overwrite_table(marts.weather_latest_by_city(view), latest_path)
-    stored_latest = read_table(spark, latest_path)
-
-    counts: list[tuple[str, int]] = []
-    for name, frame in mart_frames(view, stored_latest, cities).items():
-        path = f"{target_dir}/{name}"
-        if name != "weather_latest_by_city":
-            overwrite_table(frame, path)
-        counts.append((name, read_table(spark, path).count()))
+    cities_stored = replace_table(spark, latest_path, marts.weather_latest_by_city(view))
+    frames = mart_frames(view, read_stored(spark, latest_path), cities)
+    counts = [(name, cities_stored if name == "weather_latest_by_city" else replace_table(spark, f"{target_dir}/{name}", frame)) for name, frame in frames.items()]
     return spark.createDataFrame(counts, REPORT_SCHEMA)

@@ -16,9 +16,9 @@ from nimbus.operators import anomalies, approx, climate, history, ingest, learni
 from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
 from nimbus.plans import mart_checks, refresh
-from nimbus.schema import CLEAN_COLUMNS
 from nimbus.streaming import observations as streams
-from nimbus.sources.tables import read_cities, read_landed, read_raw, read_table, table_path
+from nimbus.sources.tables import read_cities, read_landed, read_raw, table_path
+from nimbus.sources.versions import read_stored
 from nimbus.sources.workspace import new_workdir, shared_dir
 
 
@@ -330,7 +330,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path = table_path(data_dir, "weather_api")
     target = f"{new_workdir(spark, 'clean')}/int_weather_spark"
     refresh.refresh_intermediate(spark, read_raw(spark, raw_path), target, [raw_path])
-    return read_table(spark, target).select(*CLEAN_COLUMNS)
+    return read_stored(spark, target)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path, cities = table_path(data_dir, "weather_api"), city_table(spark, data_dir)
     target = f"{new_workdir(spark, 'marts')}/marts"
     refresh.refresh_marts(spark, read_raw(spark, raw_path), cities, target, [raw_path])
-    return mart_checks.check_marts({name: read_table(spark, f"{target}/{name}") for name in marts.MARTS}, cities)
+    return mart_checks.check_marts({name: read_stored(spark, f"{target}/{name}") for name in marts.MARTS}, cities)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

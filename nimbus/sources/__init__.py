@@ -3,7 +3,6 @@
 from nimbus.sources.cities import DEFAULT_CITIES, default_cities
 from nimbus.sources.tables import (
     append_table,
-    overwrite_table,
     read_cities,
     read_landed,
     read_landed_lines,
@@ -21,7 +20,6 @@ __all__ = [
     "default_cities",
     "append_table",
     "new_workdir",
-    "overwrite_table",
     "read_cities",
     "read_landed",
     "read_landed_lines",

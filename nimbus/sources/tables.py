@@ -1,7 +1,8 @@
 """Reading and writing the observation tables as Parquet.
 
-Tables are read with their declared types, never inferred. Sinks either
-append (the raw table is append-only) or replace a table in full.
+Tables are read with their declared types, never inferred. The raw table is
+only appended to; tables that are replaced are stored in versions (see
+``nimbus.sources.versions``).
 """
 
 from __future__ import annotations
@@ -74,14 +75,6 @@ def read_landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigg
     return landed_lines(reader.load(path))
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``, creating it when absent."""
     df.write.mode("append").parquet(path)

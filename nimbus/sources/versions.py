@@ -74,6 +74,24 @@ def publish(spark: SparkSession, path: str, rows: DataFrame, replaced: list[str]
     return after
 
 
+def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> int:
+    """Store ``rows`` as the whole next version of a table; returns their number."""
+    before = current_version(spark, path)
+    written = f"{path}/data-{uuid.uuid4().hex}"
+    rows.write.parquet(written)
+    count = spark.read.schema(rows.schema).parquet(written).count()
+    _write_list(spark, path, Version(1 if before is None else before.number + 1, 0, rows.schema.json(), {"all": written}, {"all": count}))
+    return count
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table at ``path``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise ValueError(f"no table is stored at {path}")
+    return read_version(spark, version)
+
+
 def _write_list(spark: SparkSession, path: str, version: Version) -> None:
     name = f"{_LIST}{version.number:012d}"
     fs, draft = _file_system(spark, f"{path}/.{name}-{uuid.uuid4().hex}")

@@ -40,6 +40,15 @@ def spark() -> SparkSession:
     session.stop()
 
 
+@pytest.fixture
+def split_partitions(spark):
+    """Keep small shuffles in all their partitions, so that groups really are cut."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

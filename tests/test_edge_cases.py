@@ -211,10 +211,11 @@ def test_default_dimension_geocodes_case_but_not_accents(spark):
     assert got == {"MÁLAGA": Decimal("36.7213"), "Malaga": None, "A Coruña": Decimal("43.3623")}
 
 
-def test_heavy_observation_time_is_split_and_exact(spark):
+def test_heavy_observation_time_is_split_and_exact(spark, split_partitions):
     from pyspark.sql import Window
 
-    from nimbus.operators import sequence
+    from nimbus.functions import observation_order
+    from nimbus.operators.ordered import earlier_rows_window, with_earlier_rows
 
     heavy_t = T0 + dt.timedelta(minutes=30)
     rows = [{"api_timestamp": T0 + dt.timedelta(minutes=m), "temperature_c": m} for m in (5, 10, 50, 55)]
@@ -224,15 +225,15 @@ def test_heavy_observation_time_is_split_and_exact(spark):
     ]
     rows += [{"api_timestamp": T0 + hours(3), "temperature_c": 7}, {"api_timestamp": None, "temperature_c": 8}]
     s = stg(spark, rows)
-    carry = ["id", "city_name", "api_timestamp", "temperature_c"]
-    ctx = sequence.with_context(s, "city_name", 6, ["temperature_c"], carry, heavy_rows=5)
-    assert ctx.select("_bucket").distinct().count() >= 6
-    w = sequence.bucket_window("city_name")
-    got = sequence.drop_context(
-        ctx.withColumn("prev", F.lag("temperature_c").over(w)).withColumn(
-            "s7", F.sum("temperature_c").over(w.rowsBetween(-6, 0))
-        )
-    ).select("id", "prev", "s7")
+    placed = with_earlier_rows(s, ["city_name"], observation_order(), ["temperature_c"], 6)
+    assert placed.select("_part").distinct().count() >= 6
+    w = earlier_rows_window(["city_name"])
+    got = (
+        placed.withColumn("prev", F.lag("temperature_c").over(w))
+        .withColumn("s7", F.sum("temperature_c").over(w.rowsBetween(-6, 0)))
+        .where("not _copy")
+        .select("id", "prev", "s7")
+    )
     plain_w = Window.partitionBy("city_name").orderBy(
         F.col("api_timestamp").asc_nulls_last(), "ingestion_timestamp", "id"
     )

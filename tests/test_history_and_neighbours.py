@@ -17,7 +17,7 @@ from tests.rows import T0, raw_rows
 MINUTE = dt.timedelta(minutes=1)
 
 
-def test_versions_of_an_observation_fetched_thousands_of_times(spark):
+def test_versions_of_an_observation_fetched_thousands_of_times(spark, split_partitions):
     rng = random.Random(4)
     fetches = [{"api_timestamp": None if i % 3 else T0, "ingestion_timestamp": T0 + MINUTE * rng.randrange(2000), "temperature_c": rng.choice([1, 1, 1, 2, None])} for i in range(4000)]
     raw = raw_rows(spark, fetches)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from nimbus import queries as q
 from nimbus.operators import ingest, marts, staging
-from nimbus.plans import incremental, refresh
+from nimbus.plans import incremental, mart_updates, refresh
 from nimbus.schema import CLEAN_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
 from nimbus.sources.tables import read_landed_lines, read_table, table_path
+from nimbus.sources.versions import read_stored
 from nimbus.streaming import ingest as stream_ingest
 from nimbus.streaming import observations as streams
 from tests.conftest import assert_same_rows, rows_of
@@ -138,16 +139,16 @@ def test_streams_match_batch_over_many_batches_and_restarts(spark, odd):
     assert alerts.count() == again.count() == q.risk_history(spark, odd).count()
 
 
-def _new_landed_rows(spark):
+def _new_lines(spark):
     at = dt.datetime(2025, 1, 8, 12, 0)
     # Made-up documents for the test: a revised fetch of a stored observation
-    # (same city and time as a row built below) and a new observation.
+    # (same city and time as a row built below), a new observation and a cut one.
     docs = [
         '{"name": "Madrid", "dt": 1736337600, "main": {"temp": 30.5}}',
         '{"name": "Madrid", "dt": 1736341200, "main": {"temp": 11.0}}',
+        '{"name": "Madrid", "dt": 17363',
     ]
-    landed = spark.createDataFrame([("new.jsonl", i + 1, at, b) for i, b in enumerate(docs)], LANDED_SCHEMA)
-    return ingest.observation_rows(ingest.classify_landed(landed))
+    return spark.createDataFrame([("new.jsonl", i + 1, at, b) for i, b in enumerate(docs)], LANDED_SCHEMA)
 
 
 def _history(spark):
@@ -165,29 +166,31 @@ def _history(spark):
 
 
 def test_incremental_daily_summary_equals_full_recompute(spark):
-    work = scratch()
-    history = _history(spark)
-    stored = f"{work}/daily"
-    incremental.write_daily_summary(marts.weather_daily_summary(staging.stage_observations(history)), stored)
-    new = ingest.with_ids(_new_landed_rows(spark), 1000)
-    incremental.update_daily_summary(spark, stored, history, new, f"{work}/s1")
+    store, history, lines = scratch(), _history(spark), _new_lines(spark)
+    mart_updates.build_daily_summary(spark, store, history)
+    names = ["weather_daily_summary"]
+    report = mart_updates.update_marts(spark, store, history, lines, None, names).collect()
+    assert [tuple(row) for row in report] == [("weather_daily_summary", 2, 1, 1)]
+    new = ingest.with_ids(ingest.observation_rows(ingest.classify_landed(lines)), 1000)
     full = marts.weather_daily_summary(staging.stage_observations(history.unionByName(new)))
-    got = read_table(spark, stored).select(*marts.DAILY_SUMMARY_COLUMNS)
-    assert_same_rows(rows_of(got), rows_of(full))
-
-
-def test_upsert_replaces_older_fetch_and_is_idempotent(spark):
-    work = scratch()
-    stored = f"{work}/clean"
-    incremental.write_partitioned(staging.clean_observations(_history(spark)), stored)
-    new = _new_landed_rows(spark)
-    incremental.upsert_clean(spark, stored, new, f"{work}/s1")
-    once = rows_of(read_table(spark, stored).select(*CLEAN_COLUMNS))
-    incremental.upsert_clean(spark, stored, new, f"{work}/s2")
-    twice = rows_of(read_table(spark, stored).select(*CLEAN_COLUMNS))
+    assert_same_rows(rows_of(mart_updates.stored_mart(spark, store, *names)), rows_of(full))
+
+
+def test_upsert_replaces_older_fetch_and_is_idempotent(spark, monkeypatch):
+    store, history, lines = scratch(), _history(spark), _new_lines(spark)
+    incremental.store_clean(spark, store, history)
+    before = rows_of(read_stored(spark, f"{store}/{incremental.CLEAN}"))
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "newest_row", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.upsert_clean(spark, store, history, lines)
+    assert_same_rows(rows_of(read_stored(spark, f"{store}/{incremental.CLEAN}")), before)
+    once = rows_of(incremental.upsert_clean(spark, store, history, lines))
+    twice = rows_of(incremental.upsert_clean(spark, store, history, lines))
     assert_same_rows(once, twice)
     temps = sorted(r[CLEAN_COLUMNS.index("temperature_c")] for r in once)
-    assert temps == [3.0, 4.0, 11.0, 30.5]
+    assert temps == [3.0, 4.0, 11.0, 30.5] and len({r[0] for r in once}) == 4
+    assert [row.line_no for row in read_stored(spark, f"{store}/{incremental.QUARANTINE}").collect()] == [3]
 
 
 def test_ingest_ids_do_not_repeat_across_runs(spark, sf0001):
@@ -234,6 +237,6 @@ def test_refreshed_marts_equal_the_queries(spark, odd):
     raw = q.raw_table(spark, odd)
     refresh.refresh_marts(spark, raw, q.city_table(spark, odd), f"{work}/marts")
     for name in marts.MARTS:
-        stored = read_table(spark, f"{work}/marts/{name}")
+        stored = read_stored(spark, f"{work}/marts/{name}")
         query = getattr(q, name)(spark, odd)
         assert_same_rows(rows_of(stored.select(*query.columns)), rows_of(query))
