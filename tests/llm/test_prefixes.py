@@ -48,7 +48,7 @@ def test_every_beginning_is_a_node(spark, band):
     assert ends == {(i, len(turns)) for i, turns in talk.items()}
 
 
-def test_a_conversation_longer_than_a_partition(spark):
+def test_a_conversation_longer_than_a_partition(spark, split_partitions):
     talk = {1: [("user", f"line {i % 9}") for i in range(700)]}
     talk |= {2: talk[1][:650] + [("user", "stop")], 3: talk[1][:3]}
     turns = spark.createDataFrame([(i, n, role, text, 1, "x") for i, lines in talk.items() for n, (role, text) in enumerate(lines)], SCHEMA)
