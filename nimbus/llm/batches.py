@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,15 +18,27 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """Apply a function to every Arrow batch; None stands for no rows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                out = function(part)
-                if out is not None and out.num_rows:
-                    yield out
+        try:
+            for batch in batches:
+                for part in slices(batch):
+                    out = function(part)
+                    if out is not None and out.num_rows:
+                        yield out
+        finally:
+            give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as Spark keeps idle Python workers for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about SLICE_BYTES; one row is never cut."""
     if batch.num_rows == 0:

@@ -5,7 +5,7 @@ shifting each other's characters by amounts that a keyed hash of the other
 half gives. A digit stays a digit and a letter a letter, so the text keeps its
 format; equal values get equal pseudonyms in all documents; and whoever holds
 the key can undo it. Card numbers are checked first and get a valid check
-digit again; dates are permuted among the days of their century.
+digit again; dates are permuted among the days of 1900 to 2000 or of the century after.
 """
 
 from __future__ import annotations
@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 ROUNDS = 4
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: International numbers, then national ones like (212) 555-0123 and 020 7946 0958, and social security numbers.
+PHONE = (
+    r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)"
+    r"|(?<!\w)\(\d{3}\) ?\d{3}[ -]\d{4}(?![\w-])|(?<![\w.-])0\d{2,4} \d{3,4} \d{3,4}(?![\w-]| \d)|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+)
+#: Starts where no name character stands before and never goes back, so a long run of letters is read once.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 SECRET = r"AKIA[0-9A-Z]{16}|(?:password|token|secret|api_key)\s?=\s?\"?[0-9A-Za-z]{12,}\"?"
 ANY = "|".join((EMAIL, DATE, ADDRESS, SECRET, PHONE, CARD))
-#: First day, and two factors of the number of days, of the two centuries that dates may fall in.
-CENTURIES = (("1901-01-01", 75, 487), ("2001-01-01", 92, 397))
+#: First day, and two factors of the number of days, of the two spans that dates may fall in.
+CENTURIES = (("1900-01-01", 170, 217), ("2001-01-01", 92, 397))
 
 
 def _hash(key: str, number: Column, text: Column) -> Column:
@@ -90,7 +95,7 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (-])|^\+\d", 0)
+    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (-])|^\+\d|^0", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _refill(rest, permute(F.regexp_replace(rest, "[^0-9]", ""), key)))
 
@@ -151,8 +156,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(documents: DataFrame, key: str = "change-me") -> DataFrame:
     """The documents with a pseudonym in place of each personal value in text.
 
-    Covers e-mail names, phone and card numbers, IP addresses, ISO dates and
-    secrets. All other columns and texts without such values stay as they are.
+    Covers e-mail names, phone, social security and card numbers, IP addresses,
+    ISO dates and secrets. All other columns and texts without such values stay
+    as they are; null texts stay null.
     """
     text = F.col("text")
     pieces, values = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))

@@ -183,7 +183,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
 
 def test_pseudonyms_keep_formats_and_links(spark):
     # personal values made up for this test
-    values = ["4111 1111 1111 1111", "+1 (578) 555-6437", "anna.92@mail.example.com", "27.36.101.217", "1987-03-02", "2024-02-29", "password=46e94e737034288186"]
+    values = ["4111 1111 1111 1111", "+1 (578) 555-6437", "anna.92@mail.example.com", "27.36.101.217", "1987-03-02", "2024-02-29", "password=46e94e737034288186", "(212) 555-0147", "020 7946 0958", "078-05-1120", "1900-12-31"]
     shapes = [re.sub("[a-z]", "a", re.sub("[0-9]", "9", v)) for v in values]
     clean = ["4111 1111 1111 1112 fails its check", "In 2024 we sold 1500 boats.", "", None, "1.2.3 is a version"]
     df = spark.createDataFrame([(i, f"Call {v} now, {v}!", "x") for i, v in enumerate(values)] + [(i + 20, t, None) for i, t in enumerate(clean)], "doc_id long, text string, value string")
@@ -200,6 +200,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonyms.pseudonymise(days).distinct().count() == 8000
 
 
+def test_very_long_texts_get_pseudonyms(spark):
+    # personal values made up for this test
+    letters = "x" * 1_000_000
+    df = spark.createDataFrame([(1, letters), (2, f"{letters} anna.92@mail.example.com"), (3, "a.b-" * 250_000)], "doc_id long, text string")
+    found = {row.doc_id: row.text for row in pseudonyms.pseudonymise(df, "key").collect()}
+    assert found[1] == letters and found[3] == "a.b-" * 250_000
+    assert found[2].startswith(letters) and found[2].endswith("@mail.example.com") and "anna.92" not in found[2]
+
+
 def test_benchmark_items_also_with_other_numbers(spark):
     question = "On market day a farmer sold 12 boxes of apples to Anna and 12 boxes of pears to her brother before noon"
     changed = question.replace("12", "37").replace("Anna", "Maria")
