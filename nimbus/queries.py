@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import anomalies, approx, climate, history, ingest, learning, marts, naming, nearby, quality, risk, serving, staging
+from nimbus.operators import anomalies, approx, climate, history, ingest, learning, marts, naming, nearby, quality, risk, seasons, serving, staging
 from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
 from nimbus.plans import mart_checks, refresh
@@ -373,6 +373,11 @@ def compare_with_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby.compare_with_neighbours(raw_table(spark, data_dir), city_table(spark, data_dir))
 
 
+def departures_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder was each day than usual for the city and season?"""
+    return seasons.departures_from_normal(daily(spark, data_dir))
+
+
 def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated observations under one name per city."""
     shared_dir(spark)
