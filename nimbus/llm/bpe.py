@@ -13,10 +13,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -39,6 +40,12 @@ REMEMBERED_WORDS = 400_000
 #: Bytes of new words that one query encodes.
 WORD_BYTES_AT_ONCE = 200_000
 
+#: Texts with more characters than this are split and encoded in parts of so many words.
+LONG_TEXT, WORDS_AT_ONCE = 2_000_000, 200_000
+
+#: Tokens that one query decodes; longer texts are decoded in parts.
+TOKENS_AT_ONCE = 200_000
+
 #: Longer words (in bytes) are encoded by a heap: the recursive query keeps every step, which grows with the square of a word.
 LONG_WORD = 300
 
@@ -69,31 +76,41 @@ SELECT word, token FROM steps JOIN (SELECT word, max(step) AS step FROM steps GR
 ORDER BY position
 """
 
-#: Sorting first and adding up in a single thread keeps the order, at a third of the cost of a sort in each group.
 CONCATENATE_TOKENS = """
-SELECT text, string_agg(characters, '') AS characters
-FROM (SELECT text, characters FROM new_tokens JOIN vocabulary USING (token) ORDER BY position)
+SELECT text, string_agg(characters, '' ORDER BY position) AS characters
+FROM new_tokens JOIN vocabulary USING (token)
 GROUP BY text ORDER BY text
 """
 
 
 @cache
-def _splitters() -> tuple[Callable, Callable]:
+def _splitters() -> tuple[re.Pattern, regex.Pattern]:
     latin = (
         f"'(?:[stmd]|re|ve|ll)| ?[{LATIN_LETTERS}]+| ?[{LATIN_NUMBERS}]+| ?[^{SPACE}{LATIN_LETTERS}{LATIN_NUMBERS}]+"
         f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
     )
-    return re.compile(latin).findall, regex.compile(SPLIT.replace(r"^\s", "^" + SPACE).replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")).findall
+    return re.compile(latin), regex.compile(SPLIT.replace(r"^\s", "^" + SPACE).replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 
 
-def split_words(text: str) -> list[str]:
-    """The matches of the split pattern; together they are the whole text."""
+def _splitter(text: str) -> re.Pattern | regex.Pattern:
     latin, full = _splitters()
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
-        return full(text)
-    return latin(text)
+        return full
+    return latin
+
+
+def split_words(text: str) -> list[str]:
+    """The matches of the split pattern; together they are the whole text."""
+    return _splitter(text).findall(text)
+
+
+def split_long_text(text: str) -> Iterator[list[str]]:
+    """The same matches, a limited number at a time."""
+    matches = _splitter(text).finditer(text)
+    while words := [match[0] for match in islice(matches, WORDS_AT_ONCE)]:
+        yield words
 
 
 @dataclass(frozen=True)
@@ -193,9 +210,13 @@ class Coder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        ids = {i: b"".join(self._encode_words([words])[0] for words in split_long_text(text)) for i, text in enumerate(texts) if len(text) > LONG_TEXT}
+        short = iter(self._encode_words([split_words(text) for text in texts if len(text) <= LONG_TEXT]))
+        return [ids[i] if i in ids else next(short) for i in range(len(texts))]
+
+    def _encode_words(self, split: list[list[str]]) -> list[bytes]:
         if len(self.encoded) > REMEMBERED_WORDS:
             self.encoded.clear()
-        split = [split_words(text) for text in texts]
         seen: set[str] = set()
         for words in split:
             seen.update(words)
@@ -204,13 +225,16 @@ class Coder:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that token ids stand for."""
-        texts = [b""] * len(ids)
+        parts: list[list[bytes]] = [[] for _ in ids]
         tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-        rows = {"text": np.repeat(np.arange(len(ids), dtype=np.int32), [len(packed) // 4 for packed in ids]), "position": np.arange(len(tokens)), "token": tokens}
-        out = self._query(CONCATENATE_TOKENS, "new_tokens", rows)
-        for text, characters in zip(out["text"].to_pylist(), out["characters"].to_pylist(), strict=True):
-            texts[text] = characters.encode("latin-1")
-        return texts
+        texts = np.repeat(np.arange(len(ids), dtype=np.int32), [len(packed) // 4 for packed in ids])
+        for start in range(0, len(tokens), TOKENS_AT_ONCE):
+            part = slice(start, start + TOKENS_AT_ONCE)
+            rows = {"text": texts[part], "position": np.arange(len(tokens[part])), "token": tokens[part]}
+            out = self._query(CONCATENATE_TOKENS, "new_tokens", rows)
+            for text, characters in zip(out["text"].to_pylist(), out["characters"].to_pylist(), strict=True):
+                parts[text].append(characters.encode("latin-1"))
+        return [b"".join(found) for found in parts]
 
 
 @cache

@@ -166,6 +166,18 @@ def test_token_ids_equal_the_tokenizer_library(spark, documents, texts):
         assert found[doc_id].text_bytes == (text or "").encode()
 
 
+def test_a_very_long_text_is_coded_in_parts():
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("same", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    paragraph = prose(3, 2000) + " 東京 it's  \n\n  12,500 naïve \x1c "
+    texts = ["one", paragraph * (20_000_000 // len(paragraph)), "", "two"]
+    coder = bpe.Coder(vocabulary)
+    ids = coder.encode(texts)
+    assert [len(packed) // 4 > bpe.TOKENS_AT_ONCE for packed in ids] == [False, True, False, False]
+    assert all(np.array_equal(np.frombuffer(packed, "<u4"), library.encode_ordinary(text)) for packed, text in zip(ids, texts, strict=True))
+    assert coder.decode(ids) == [text.encode() for text in texts]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = lambda i: f"<p>{prose(i, 300)}</p>"
     html = {i: page(i) for i in range(40)} | {50: page(3), 51: page(3), 52: "short", 53: "short", 54: None, 55: "", 56: "x" * 3_000_000}
