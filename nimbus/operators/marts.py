@@ -33,8 +33,8 @@ DAILY_SUMMARY_COLUMNS = [
 ]
 
 
-def _by_city_day(stg: DataFrame):
-    return stg.groupBy(F.col("city_name"), utc_date("api_timestamp").alias("weather_date"))
+def _by_city_day(stg: DataFrame, *also: str):
+    return stg.groupBy(F.col("city_name"), utc_date("api_timestamp").alias("weather_date"), *also)
 
 
 # Measures whose exact means the marts need, by short name.
@@ -49,8 +49,8 @@ _MEANS = {
 }
 
 
-def city_day_totals(stg: DataFrame) -> DataFrame:
-    """Per city and UTC day: exact integer sums and counts, minima and maxima.
+def city_day_totals(stg: DataFrame, *also: str) -> DataFrame:
+    """Per city and UTC day (and any columns named): exact integer sums and counts, minima and maxima.
 
     Every daily and all-time mean of the marts derives exactly from these
     totals, so one aggregation of staging serves five marts.
@@ -59,7 +59,7 @@ def city_day_totals(stg: DataFrame) -> DataFrame:
     for short, col in _MEANS.items():
         sums.append(F.sum(scaled_units(col)).alias(f"s_{short}"))
         sums.append(F.count(col).alias(f"n_{short}"))
-    return _by_city_day(stg).agg(
+    return _by_city_day(stg, *also).agg(
         F.count(F.lit(1)).alias("n_rows"), *sums, F.min("temp_min_c").alias("min_tmin"), F.max("temp_max_c").alias("max_tmax")
     )
 
@@ -75,10 +75,11 @@ def _mean2(totals_short: str):
     return round_ratio(F.col(f"s_{totals_short}"), F.col(f"n_{totals_short}"), 2).cast(ROUNDED)
 
 
-def daily_summary_from_totals(totals: DataFrame) -> DataFrame:
+def daily_summary_from_totals(totals: DataFrame, *also: str) -> DataFrame:
     return totals.select(
         "city_name",
         "weather_date",
+        *also,
         _mean2("temp").alias("avg_temperature_c"),
         r2("min_tmin").alias("min_temperature_c"),
         r2("max_tmax").alias("max_temperature_c"),

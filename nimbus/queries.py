@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import anomalies, approx, climate, history, ingest, learning, marts, naming, nearby, quality, risk, seasons, serving, staging
+from nimbus.operators import anomalies, approx, climate, history, ingest, learning, marts, naming, nearby, quality, regions, revisions, risk, seasons, serving, staging
 from nimbus.plans import daily as daily_plan
 from nimbus.plans import ingest as ingest_plan
 from nimbus.plans import mart_checks, refresh
@@ -378,6 +378,21 @@ def departures_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.departures_from_normal(daily(spark, data_dir))
 
 
+def daily_summary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What did each scheduled refresh publish for a day, and when was the day final?"""
+    return revisions.daily_summary_revisions(staged(spark, data_dir))
+
+
+def regional_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where did each heat wave begin, how long did it last and how many cities did it reach?"""
+    return regions.regional_heat_waves(raw_table(spark, data_dir), city_table(spark, data_dir))
+
+
+def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How warm was each day between the cities?"""
+    return regions.temperature_map(raw_table(spark, data_dir), city_table(spark, data_dir))
+
+
 def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated observations under one name per city."""
     shared_dir(spark)
