@@ -14,17 +14,25 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 4_000_000
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply a function to every Arrow batch; None stands for no rows."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, forget: Callable[[], None] | None = None) -> DataFrame:
+    """Apply a function to every Arrow batch; None stands for no rows.
+
+    At the end of each task, forget lets go of what the function remembers.
+    """
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                out = function(part)
+                if out is not None and out.num_rows:
+                    yield out
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
-            for batch in batches:
-                for part in slices(batch):
-                    out = function(part)
-                    if out is not None and out.num_rows:
-                        yield out
+            yield from results(batches)  # the last batch goes with that generator, before memory is given back
         finally:
+            if forget is not None:
+                forget()
             give_back_memory()
 
     return df.mapInArrow(run, schema)

@@ -142,18 +142,29 @@ class Vocabulary:
 
 
 class Coder:
-    """Encodes and decodes in one Python worker, remembering words it has met."""
+    """Encodes and decodes in one Python worker, remembering words it has met in a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.encoded: dict[str, bytes] = {}
-        self.connection = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
-        self.connection.register("merge_rows", vocabulary.merges())
-        self.connection.execute("CREATE TABLE merges AS FROM merge_rows")
         # one character for each byte, so that parts of a character can be joined as text
         characters = pa.table({"token": pa.array(range(len(vocabulary.tokens)), pa.int32()), "characters": [token.decode("latin-1") for token in vocabulary.tokens]})
-        self.connection.register("token_rows", characters)
-        self.connection.execute("CREATE TABLE vocabulary AS FROM token_rows")
+        self.tables = {"merges": vocabulary.merges(), "vocabulary": characters}
+
+    @cached_property
+    def connection(self) -> duckdb.DuckDBPyConnection:
+        connection = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        for name, rows in self.tables.items():
+            connection.register("rows_of_table", rows)
+            connection.execute(f"CREATE TABLE {name} AS FROM rows_of_table")
+            connection.unregister("rows_of_table")
+        return connection
+
+    def forget(self) -> None:
+        """Drop the words met and close the database, which opens again when needed; idle workers would keep both."""
+        self.encoded.clear()
+        if "connection" in self.__dict__:
+            self.__dict__.pop("connection").close()
 
     def _query(self, sql: str, name: str, rows: dict) -> pa.Table:
         self.connection.register(name, pa.table(rows))
@@ -259,7 +270,7 @@ def encode(documents: DataFrame, vocabulary_path: str | None = None) -> DataFram
         ids = _coder(sent.value).encode([text or "" for text in batch.column(1).to_pylist()])
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"])
 
-    return map_batches(documents.select("doc_id", "text"), step, "doc_id long, token_ids binary")
+    return map_batches(documents.select("doc_id", "text"), step, "doc_id long, token_ids binary", lambda: _coder(sent.value).forget())
 
 
 def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -270,4 +281,4 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
         ids = [packed or b"" for packed in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(_coder(sent.value).decode(ids), pa.binary())], names=["doc_id", "token_ids", "text_bytes"])
 
-    return map_batches(encoded.select("doc_id", "token_ids"), step, "doc_id long, token_ids binary, text_bytes binary")
+    return map_batches(encoded.select("doc_id", "token_ids"), step, "doc_id long, token_ids binary, text_bytes binary", lambda: _coder(sent.value).forget())

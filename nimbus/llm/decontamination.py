@@ -120,7 +120,7 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None, lengt
         slots = pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1) * WINDOW_WORDS, pa.int32()), pa.array(slots.ravel()))
         return pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(places), slots, pa.array(exact)], names=[key, "window", "place", "slots", "exact"])
 
-    return map_batches(table.select(F.col(key).cast("long"), "text"), step, f"{key} long, window long, place long, slots array<long>, exact long")
+    return map_batches(table.select(F.col(key).cast("long"), "text"), step, f"{key} long, window long, place long, slots array<long>, exact long", codes.clear)
 
 
 def _agreeing(own: np.ndarray, item: np.ndarray) -> np.ndarray:

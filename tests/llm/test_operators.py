@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -166,6 +168,20 @@ def test_token_ids_equal_the_tokenizer_library(spark, documents, texts):
         assert found[doc_id].text_bytes == (text or "").encode()
 
 
+def test_idle_workers_keep_no_words_and_no_database(spark, documents):
+    bpe.decode(bpe.encode(documents)).collect()
+
+    def held(batches):
+        coders = [found for found in gc.get_objects() if type(found) is bpe.Coder]
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_pydict({"coders": [len(coders)], "words": [sum(len(c.encoded) for c in coders)], "open": [sum("connection" in vars(c) for c in coders)]})
+
+    rows = spark.range(0, 32, 1, 32).mapInArrow(held, "coders long, words long, open long").collect()
+    assert sum(row.coders for row in rows) > 0
+    assert {(row.words, row.open) for row in rows} == {(0, 0)}
+
+
 def test_a_very_long_text_is_coded_in_parts():
     vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("same", pat_str=bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
