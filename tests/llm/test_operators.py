@@ -94,6 +94,24 @@ def test_repeated_runs_are_removed_exactly(documents, texts):
         assert row.kept == kept and row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_only_texts_with_long_repeats_are_searched(spark):
+    """Short phrases in common send nothing, and the answers are one row for each parcel and range of keys at most."""
+    apart = {i: "".join(random.Random(i).choices("abcdefghij", k=200)) + " in the county of Kent" for i in range(200)}
+    parcels = repeats._parcels(spark.createDataFrame(list(apart.items()), "doc_id long, text string"))
+    assert repeats._stretches(parcels, 4).count() == 0
+    passage = prose(999, 60)
+    shared = spark.createDataFrame([(i, text + passage) for i, text in apart.items()], "doc_id long, text string").repartition(3)
+    parcels = repeats._parcels(shared)
+    assert 0 < repeats._stretches(parcels, 4).mapInArrow(repeats._search, "parcel long, spans binary").count() <= (4 + 1) * parcels.count()
+    assert all(row.n_removed >= len(passage.encode()) for row in repeats.remove_repeats(shared).where("doc_id > 0").collect())
+
+
+def test_runs_that_end_in_zeros_or_spaces_differ(spark):
+    texts = [(i, "a" * 49 + end) for i, end in enumerate(["", "\0", " ", "\n", "\0 ", "b"])]
+    found = answers(repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert [found[i].n_removed for i in range(6)] == [0, 0, 0, 0, 50, 0]
+
+
 def test_repeated_ids_are_judged_by_their_own_text(spark):
     one, two = prose(1, 40), prose(2, 90)
     df = spark.createDataFrame([(1, one), (5, one), (5, two), (5, two), (7, two), (None, two)], "doc_id long, text string")
